@@ -23,7 +23,9 @@ from pyspark.sql import types as T
 
 from loomstat.functions.text import (CLICK_ID, DATE_TEXT, DIGITS, ID_LIST, TIME_TEXT, field, matches,
                                      parse_utc_timestamp, split_keep_empty, strip_one_cr)
+from loomstat.operators.positional import row_index
 from loomstat.operators.ranking import top_k, top_n_per_group
+from loomstat.operators.sampling import poisson_sample
 from loomstat.operators.sequence import step_counts
 from loomstat.session import run_dir
 from loomstat.sources.tables import read_table
@@ -384,3 +386,20 @@ def session_paths(actions: DataFrame) -> DataFrame:
 
 def session_page_paths(spark: SparkSession, folder: str) -> DataFrame:
     return session_paths(load_actions(spark, folder))
+
+
+# ---------------------------------------------------------------------------------------------
+# Raw-log utilities
+# ---------------------------------------------------------------------------------------------
+
+def action_log_line_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw line numbered 0..n-1 in record_id order (valid or not)."""
+    raw = read_table(spark, folder, "action_log").select("record_id")
+    return row_index(raw, [F.col("record_id")], "line_no").select("record_id", "line_no")
+
+
+def action_log_poisson_sample(spark: SparkSession, folder: str, fraction: float = 0.5,
+                              seed: int = 42) -> DataFrame:
+    """Each raw line repeated Poisson(fraction) times, reproducible from the seed."""
+    raw = read_table(spark, folder, "action_log").select("record_id", "line")
+    return poisson_sample(raw, ["record_id"], fraction, seed)
