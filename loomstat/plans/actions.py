@@ -59,14 +59,14 @@ def _line_is_valid(f: Column) -> Column:
             & matches(field(f, 12), DIGITS))
 
 
-def tag_action_lines(raw: DataFrame) -> DataFrame:
-    """``record_id, line, text, reason``: text has one trailing CR removed; reason is NULL for
-    an accepted line, else ``field_count`` or ``bad_value``."""
+def tag_action_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``record_id, line, text, reason`` (plus the ``keep`` columns): text has one trailing CR
+    removed; reason is NULL for an accepted line, else ``field_count`` or ``bad_value``."""
     text = strip_one_cr(F.col("line"))
     f = _fields(text)
     reason = (F.when(F.size(f) != FIELD_COUNT, F.lit("field_count"))
               .when(~_line_is_valid(f), F.lit("bad_value")))
-    return raw.select("record_id", "line", text.alias("text"), reason.alias("reason"))
+    return raw.select("record_id", "line", text.alias("text"), reason.alias("reason"), *keep)
 
 
 def _list(c: Column) -> Column:
