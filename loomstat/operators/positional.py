@@ -39,7 +39,8 @@ def row_index(df: DataFrame, order: Sequence[Column], index_col: str = "index",
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
     tagged = ranged.withColumn("_pid", F.spark_partition_id())
     counts = tagged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # Without groups this window sees one row per partition.
+    before = Window.partitionBy(*(group or [F.lit(0)])).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *group,
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = _local_positions(ranged, group, "_local")
@@ -97,9 +98,11 @@ def zip_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[Colu
     a = a.withColumn("_l", F.lit(True))
     b = b.withColumn("_r", F.lit(True))
     joined = a.join(b, position_col, "full_outer")
-    check = F.when(F.col("_l").isNull() | F.col("_r").isNull(),
-                   F.raise_error(F.lit("zip_by_position: inputs have different row counts")))
-    return joined.select(position_col, *a_cols, *b_cols, check.alias("_check")).drop("_check")
+    # The check is part of an output column, so it cannot be pruned away.
+    checked = F.when(F.col("_l").isNull() | F.col("_r").isNull(),
+                     F.raise_error(F.lit("zip_by_position: inputs have different row counts"))
+                     ).otherwise(F.col(position_col))
+    return joined.select(checked.alias(position_col), *a_cols, *b_cols)
 
 
 def zip_within_bucket(left: DataFrame, right: DataFrame, bucket: str, left_order: Sequence[Column],

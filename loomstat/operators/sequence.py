@@ -91,7 +91,7 @@ def step_counts(df: DataFrame, group: str, order: Sequence[Column], value: str,
     parts = ranged.mapInArrow(_partition_steps, _OUT).checkpoint(eager=True)
     inner = parts.where("kind = 0").select("from_value", "to_value", "steps")
     edges = parts.where("kind = 1")
-    w = Window.orderBy("pid")  # at most one edge row per partition
+    w = Window.partitionBy(F.lit(0)).orderBy("pid")  # at most one edge row per partition
     cross = (edges.select("last_group", "last_value",
                           F.lead("first_group").over(w).alias("ng"),
                           F.lead("first_value").over(w).alias("nv"))
