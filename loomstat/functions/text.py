@@ -20,7 +20,7 @@ TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 def strip_one_cr(line: Column) -> Column:
     """Remove exactly one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_keep_empty(text: Column, sep: str) -> Column:

@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loomstat.functions.text import (CLICK_ID, DATE_TEXT, DIGITS, ID_LIST, TIME_TEXT, field, matches,
-                                     parse_utc_timestamp, split_keep_empty, strip_one_cr)
+from loomstat.functions.text import field, matches, parse_utc_timestamp, split_keep_empty, strip_one_cr
 from loomstat.operators.positional import row_index
 from loomstat.operators.ranking import top_k, top_n_per_group
 from loomstat.operators.sampling import poisson_sample
@@ -46,26 +45,45 @@ def _fields(text: Column) -> Column:
     return split_keep_empty(text, "_")
 
 
-def _line_is_valid(f: Column) -> Column:
-    date_ok = matches(field(f, 0), DATE_TEXT) & F.try_to_date(field(f, 0), "yyyy-MM-dd").isNotNull()
-    time_ok = matches(field(f, 4), TIME_TEXT) & parse_utc_timestamp(field(f, 4)).isNotNull()
-    return (date_ok & time_ok
-            & matches(field(f, 1), DIGITS)
-            & (F.length(field(f, 2)) > 0)
-            & matches(field(f, 3), DIGITS)
-            & matches(field(f, 6), CLICK_ID) & matches(field(f, 7), CLICK_ID)
-            & matches(field(f, 8), ID_LIST) & matches(field(f, 9), ID_LIST)
-            & matches(field(f, 10), ID_LIST) & matches(field(f, 11), ID_LIST)
-            & matches(field(f, 12), DIGITS))
+# One anchored pattern checks the field count (exactly 12 separators) and every field's shape:
+# date, user, session, page, time, keyword, two click ids, four id lists, city.  Month, day,
+# hour, minute and second ranges are in the pattern; only the day of the month against the
+# month's length is left to a calendar parse.
+_DATE = "[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+_TIME = _DATE + " (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_LIST = "(?:null|[0-9]+(?:,[0-9]+)*)"
+_CLICK = "(?:-1|[0-9]+)"
+LINE_SHAPE = ("^" + "_".join([_DATE, "[0-9]+", "[^_]+", "[0-9]+", _TIME, "[^_]*", _CLICK, _CLICK,
+                              _LIST, _LIST, _LIST, _LIST, "[0-9]+"]) + r"\z")
+
+
+def _nth_field(text: Column, i: int) -> Column:
+    """Field i (0-based) by substring search, without building the field array."""
+    return F.substring_index(F.substring_index(text, "_", i + 1), "_", -1)
+
+
+def _separators(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("_"), F.lit("")))
+
+
+def _real_day(date_text: Column) -> Column:
+    """Days 1-28 exist in every month; later days need a calendar check."""
+    return (F.substring(date_text, 9, 2) <= "28") | F.try_to_date(date_text, "yyyy-MM-dd").isNotNull()
 
 
 def tag_action_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``record_id, line, text, reason`` (plus the ``keep`` columns): text has one trailing CR
-    removed; reason is NULL for an accepted line, else ``field_count`` or ``bad_value``."""
+    removed; reason is NULL for an accepted line, else ``field_count`` or ``bad_value``.
+
+    The checks are one regular expression plus calendar checks of two dates, so they stay
+    cheap even when the optimizer moves them into the scan's filter.
+    """
     text = strip_one_cr(F.col("line"))
-    f = _fields(text)
-    reason = (F.when(F.size(f) != FIELD_COUNT, F.lit("field_count"))
-              .when(~_line_is_valid(f), F.lit("bad_value")))
+    valid = (matches(text, LINE_SHAPE) & _real_day(F.substring(text, 1, 10))
+             & _real_day(F.substring(_nth_field(text, 4), 1, 10)))
+    reason = (F.when(valid, F.lit(None).cast("string"))
+              .when(_separators(text) != FIELD_COUNT - 1, F.lit("field_count"))
+              .otherwise(F.lit("bad_value")))
     return raw.select("record_id", "line", text.alias("text"), reason.alias("reason"), *keep)
 
 
