@@ -184,13 +184,22 @@ def _read_part(spark: SparkSession, path: str, columns: list[str], schema: DataF
         raise
 
 
-def ingest_action_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed, de-duplicated action table, as written by the ingest job."""
+def ingested_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the ingest job once and read back the typed table it wrote.
+
+    Analyses that use the actions more than once read this columnar table, so the raw log is
+    scanned and parsed a single time.
+    """
     raw = read_table(spark, folder, "action_log")
     result = run_action_ingest(raw, run_dir(spark, "action_ingest"))
     return _read_part(spark, result.typed_path, ACTION_COLUMNS, typed_actions(raw))
 
 
+def ingest_action_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, de-duplicated action table, as written by the ingest job."""
+    return ingested_actions(spark, folder)
+
+
 def action_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected lines of the ingest job with record_id, line and reason."""
     raw = read_table(spark, folder, "action_log")
@@ -279,18 +288,18 @@ def category_top10(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_top_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    actions = load_actions(spark, folder)
+    actions = ingested_actions(spark, folder)
     return top_sessions(actions, rank_categories(category_counts(actions)))
 
 
 def category_top_sessions_nested(spark: SparkSession, folder: str) -> DataFrame:
-    actions = load_actions(spark, folder)
+    actions = ingested_actions(spark, folder)
     top = rank_categories(category_counts(actions))
     return nest_sessions(top, top_sessions(actions, top))
 
 
 def top_category_actions(spark: SparkSession, folder: str) -> DataFrame:
-    actions = load_actions(spark, folder)
+    actions = ingested_actions(spark, folder)
     return actions_in_top_categories(actions, rank_categories(category_counts(actions)))
 
 
@@ -310,7 +319,7 @@ def clicks_of_users_without_orders(actions: DataFrame) -> DataFrame:
 
 
 def clickers_without_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return clicks_of_users_without_orders(load_actions(spark, folder))
+    return clicks_of_users_without_orders(ingested_actions(spark, folder))
 
 
 def click_matrix(actions: DataFrame) -> DataFrame:
@@ -334,7 +343,7 @@ def click_matrix(actions: DataFrame) -> DataFrame:
 
 
 def category_city_click_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return click_matrix(load_actions(spark, folder))
+    return click_matrix(ingested_actions(spark, folder))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -384,7 +393,7 @@ def conversion(actions: DataFrame, flows: DataFrame) -> DataFrame:
 
 
 def page_conversion(spark: SparkSession, folder: str) -> DataFrame:
-    return conversion(load_actions(spark, folder), read_table(spark, folder, "page_flows"))
+    return conversion(ingested_actions(spark, folder), read_table(spark, folder, "page_flows"))
 
 
 def session_paths(actions: DataFrame) -> DataFrame:

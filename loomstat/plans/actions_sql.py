@@ -134,3 +134,6 @@ FROM kept_actions GROUP BY session_id"""
 
 ACTION_LOG_LINE_NUMBERS = """
 SELECT record_id, (row_number() OVER (ORDER BY record_id) - 1)::BIGINT AS line_no FROM action_log"""
+
+ACTION_LOG_QUARANTINE = KEPT_ACTIONS + """
+SELECT t.record_id, a.line, t.reason FROM tagged t JOIN action_log a USING (record_id) WHERE t.reason IS NOT NULL"""

@@ -28,3 +28,6 @@ WHERE rank <= 3"""
 TOP_ADS_OVERALL = KEPT_CLICKS + """
 SELECT f[5] AS ad_id, count(*)::BIGINT AS click_count FROM kept_clicks GROUP BY 1
 ORDER BY click_count DESC, ad_id LIMIT 10"""
+
+AD_LOG_QUARANTINE = KEPT_CLICKS + """
+SELECT record_id, line FROM ad_log WHERE record_id NOT IN (SELECT record_id FROM accepted)"""

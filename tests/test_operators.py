@@ -125,3 +125,21 @@ def test_splitting_rules(spark):
     t = spark.createDataFrame([(" Lamp  lamp\tcafé 灯 x_1 ",)], "s string")
     assert t.select(space_tokens(F.col("s"))).collect()[0][0] == ["Lamp", "lamp\tcafé", "灯", "x_1"]
     assert t.select(word_tokens(F.col("s"))).collect()[0][0] == ["Lamp", "lamp", "caf", "x_1"]
+
+
+def test_subtract_rows_keeps_duplicates_and_matches_nulls(spark):
+    from loomstat.operators.relational import subtract_rows, union_all
+    left = spark.createDataFrame([(1,), (1,), (5,), (5,), (None,)], "v int")
+    right = spark.createDataFrame([(1,), (None,)], "v int")
+    assert sorted(r.v for r in subtract_rows(left, right).collect()) == [5, 5]
+    a = spark.createDataFrame([(1,), (3,), (4,), (5,)], "v int")
+    b = spark.createDataFrame([(30,), (50,), (70,)], "v int")
+    assert union_all(a, b).count() == 7
+
+
+def test_conform_binds_by_name(spark):
+    from pyspark.sql import types as T
+    from loomstat.operators.relational import conform
+    df = spark.createDataFrame([(30, "Ann")], "age bigint, name string")
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.IntegerType())])
+    assert [tuple(r) for r in conform(df, schema).collect()] == [("Ann", 30)]
