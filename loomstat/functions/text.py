@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 DIGITS = r"^[0-9]+\z"
 SIGNED_DIGITS = r"^-?[0-9]+\z"
-CLICK_ID = r"^(-1|[0-9]+)\z"
-ID_LIST = r"^(null|[0-9]+(,[0-9]+)*)\z"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def strip_one_cr(line: Column) -> Column:

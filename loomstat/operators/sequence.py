@@ -38,13 +38,14 @@ _ARROW_OUT = pa.schema([pa.field(f.name, pa.int32() if isinstance(f.dataType, T.
 
 def _partition_steps(batches):
     pid = TaskContext.get().partitionId()
-    pieces = []
+    pieces, values = [], []
     first = None
     prev = None  # last (group, value) of the previous batch
     for batch in batches:
         if batch.num_rows == 0:
             continue
         g, v = batch.column(0), batch.column(1)
+        values.append(pa.table({"v": v}))
         if first is None:
             first = (g[0].as_py(), v[0].as_py())
         if prev is not None:
@@ -58,26 +59,29 @@ def _partition_steps(batches):
     if first is None:
         return
     steps = pa.concat_tables(pieces).group_by(["f", "t"]).aggregate([([], "count_all")])
-    n = steps.num_rows
+    visits = pa.concat_tables(values).group_by(["v"]).aggregate([([], "count_all")])
+    n, m = steps.num_rows, visits.num_rows
+
+    def col(table, name, typ):
+        return table.column(name).combine_chunks().cast(typ)
+
+    none_s = pa.array([None], pa.string())
     yield pa.RecordBatch.from_arrays([
-        pa.array([0] * n + [1], pa.int32()),
-        pa.array([pid] * (n + 1), pa.int32()),
-        pa.concat_arrays([steps.column("f").combine_chunks().cast(pa.string()), pa.array([None], pa.string())]),
-        pa.concat_arrays([steps.column("t").combine_chunks().cast(pa.string()), pa.array([None], pa.string())]),
-        pa.concat_arrays([steps.column("count_all").combine_chunks().cast(pa.int64()), pa.array([None], pa.int64())]),
-        pa.array([None] * n + [first[0]], pa.string()),
-        pa.array([None] * n + [first[1]], pa.string()),
-        pa.array([None] * n + [prev[0]], pa.string()),
-        pa.array([None] * n + [prev[1]], pa.string()),
+        pa.array([0] * n + [2] * m + [1], pa.int32()),
+        pa.array([pid] * (n + m + 1), pa.int32()),
+        pa.concat_arrays([col(steps, "f", pa.string()), col(visits, "v", pa.string()), none_s]),
+        pa.concat_arrays([col(steps, "t", pa.string()), pa.nulls(m, pa.string()), none_s]),
+        pa.concat_arrays([col(steps, "count_all", pa.int64()), col(visits, "count_all", pa.int64()),
+                          pa.array([None], pa.int64())]),
+        pa.array([None] * (n + m) + [first[0]], pa.string()),
+        pa.array([None] * (n + m) + [first[1]], pa.string()),
+        pa.array([None] * (n + m) + [prev[0]], pa.string()),
+        pa.array([None] * (n + m) + [prev[1]], pa.string()),
     ], schema=_ARROW_OUT)
 
 
-def step_counts(df: DataFrame, group: str, order: Sequence[Column], value: str,
-                num_partitions: int | None = None) -> DataFrame:
-    """Count each distinct (value of a row, value of the next row in its group) pair.
-
-    Returns ``from_value, to_value, step_count``.  ``order`` must be total inside a group.
-    """
+def _partition_summaries(df: DataFrame, group: str, order: Sequence[Column], value: str,
+                         num_partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     work_root(spark)
     n = num_partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -86,9 +90,12 @@ def step_counts(df: DataFrame, group: str, order: Sequence[Column], value: str,
               .repartitionByRange(n, *[F.col("_g")] + list(order))
               .sortWithinPartitions(*[F.col("_g")] + list(order))
               .select("_g", "_v"))
-    # Small output (distinct steps per partition plus one edge row); materialized once so the
-    # internal steps and the edges come from the same range boundaries.
-    parts = ranged.mapInArrow(_partition_steps, _OUT).checkpoint(eager=True)
+    # Small output (distinct steps and values per partition plus one edge row); materialized
+    # once so the internal steps and the edges come from the same range boundaries.
+    return ranged.mapInArrow(_partition_steps, _OUT).checkpoint(eager=True)
+
+
+def _steps_from(parts: DataFrame) -> DataFrame:
     inner = parts.where("kind = 0").select("from_value", "to_value", "steps")
     edges = parts.where("kind = 1")
     w = Window.partitionBy(F.lit(0)).orderBy("pid")  # at most one edge row per partition
@@ -100,3 +107,21 @@ def step_counts(df: DataFrame, group: str, order: Sequence[Column], value: str,
                      F.lit(1).cast("bigint").alias("steps")))
     return (inner.unionByName(cross).groupBy("from_value", "to_value")
             .agg(F.sum("steps").cast("bigint").alias("step_count")))
+
+
+def step_counts(df: DataFrame, group: str, order: Sequence[Column], value: str,
+                num_partitions: int | None = None) -> DataFrame:
+    """Count each distinct (value of a row, value of the next row in its group) pair.
+
+    Returns ``from_value, to_value, step_count``.  ``order`` must be total inside a group.
+    """
+    return _steps_from(_partition_summaries(df, group, order, value, num_partitions))
+
+
+def steps_and_visits(df: DataFrame, group: str, order: Sequence[Column], value: str,
+                     num_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Step counts as in ``step_counts`` and row counts per value, from one pass over ``df``."""
+    parts = _partition_summaries(df, group, order, value, num_partitions)
+    visits = (parts.where("kind = 2").groupBy(F.col("from_value").alias("value"))
+              .agg(F.sum("steps").cast("bigint").alias("rows")))
+    return _steps_from(parts), visits

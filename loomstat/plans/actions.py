@@ -19,13 +19,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loomstat.functions.text import field, matches, parse_utc_timestamp, split_keep_empty, strip_one_cr
 from loomstat.operators.positional import row_index
 from loomstat.operators.ranking import top_k, top_n_per_group
 from loomstat.operators.sampling import poisson_sample
-from loomstat.operators.sequence import step_counts
+from loomstat.operators.sequence import step_counts, steps_and_visits
 from loomstat.session import run_dir
 from loomstat.sources.tables import read_table
 
@@ -378,10 +377,13 @@ def flow_steps(flows: DataFrame) -> DataFrame:
 def conversion(actions: DataFrame, flows: DataFrame) -> DataFrame:
     """Per flow step a -> b: visits to a, visits to a directly followed by b, and their ratio.
 
-    Successors are found over the whole session order before restricting to the path.
+    Successors are found over the whole session order before restricting to the path; steps
+    and visits come from the same single pass over the actions.
     """
-    visits = actions.groupBy(F.col("page_id").alias("from_page")).agg(F.count(F.lit(1)).alias("from_visits"))
-    steps = page_steps(actions)
+    steps, visits = steps_and_visits(actions.select("session_id", "action_time", "record_id", "page_id"),
+                                     "session_id", [F.col(c) for c in SESSION_ORDER], "page_id")
+    steps = steps.select(F.col("from_value").alias("from_page"), F.col("to_value").alias("to_page"), "step_count")
+    visits = visits.select(F.col("value").alias("from_page"), F.col("rows").alias("from_visits"))
     out = (flow_steps(flows)
            .join(steps, ["from_page", "to_page"], "left")
            .join(visits, "from_page", "left"))
@@ -393,7 +395,7 @@ def conversion(actions: DataFrame, flows: DataFrame) -> DataFrame:
 
 
 def page_conversion(spark: SparkSession, folder: str) -> DataFrame:
-    return conversion(ingested_actions(spark, folder), read_table(spark, folder, "page_flows"))
+    return conversion(load_actions(spark, folder), read_table(spark, folder, "page_flows"))
 
 
 def session_paths(actions: DataFrame) -> DataFrame:

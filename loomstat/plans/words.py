@@ -15,8 +15,9 @@ from loomstat.sources.files import write_text_lines
 from loomstat.sources.tables import read_table
 
 
-def count_tokens(df: DataFrame, tokens: Column) -> DataFrame:
-    return (df.select(F.explode(tokens).alias("word")).groupBy("word")
+def count_tokens(df: DataFrame, tokens: Column, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Occurrences of each token (within each combination of ``keys``)."""
+    return (df.select(*keys, F.explode(tokens).alias("word")).groupBy(*keys, "word")
             .agg(F.count(F.lit(1)).alias("count")))
 
 

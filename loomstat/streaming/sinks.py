@@ -39,8 +39,12 @@ def write_batches(out: str, transform: Callable[[DataFrame, int], DataFrame] | N
     def write(batch: DataFrame, batch_id: int) -> None:
         result = transform(batch, batch_id) if transform else batch
         if preview:
+            # Printing is a second action on the batch; keep it from recomputing the batch.
+            result = result.persist()
             result.show(preview, truncate=False)
         result.write.mode("overwrite").parquet(batch_folder(out, batch_id))
+        if preview:
+            result.unpersist()
     return write
 
 

@@ -83,8 +83,7 @@ def stream_transform_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Each micro-batch transformed as an ordinary table by the batch word count."""
     def transform(batch: DataFrame, _: int) -> DataFrame:
         stamped = batch.select(F.window("arrived_at", "3 seconds").start.alias("batch_start"), "value")
-        return (stamped.select("batch_start", F.explode(space_tokens(F.col("value"))).alias("word"))
-                .groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count")))
+        return count_tokens(stamped, space_tokens(F.col("value")), ("batch_start",))
 
     base = run_dir(spark, "transform_word_count")
     lines = text_stream(spark, folder, "socket")

@@ -12,7 +12,7 @@ from loomstat.operators.aggregates import (combine_by_key, fold_concat, position
 from loomstat.operators.layout import repartition_isolating_hot_keys
 from loomstat.operators.positional import row_index, zip_by_position, zip_within_bucket
 from loomstat.operators.sampling import poisson_sample
-from loomstat.operators.sequence import step_counts
+from loomstat.operators.sequence import step_counts, steps_and_visits
 
 
 def test_row_index_matches_sorted_positions(spark):
@@ -70,6 +70,12 @@ def test_step_counts_across_partition_boundaries(spark):
         for a, b in zip(pages, pages[1:]):
             want[(a, b)] = want.get((a, b), 0) + 1
     assert got == want
+    steps, visits = steps_and_visits(df, "g", [F.col("t"), F.col("rid")], "page", num_partitions=5)
+    assert {(r.from_value, r.to_value): r.step_count for r in steps.collect()} == want
+    counts = {}
+    for _, _, _, p in rows:
+        counts[p] = counts.get(p, 0) + 1
+    assert dict((r.value, r.rows) for r in visits.collect()) == counts
 
 
 def test_bucketed_aggregates(spark):
