@@ -432,3 +432,49 @@ def action_log_poisson_sample(spark: SparkSession, folder: str, fraction: float
     """Each raw line repeated Poisson(fraction) times, reproducible from the seed."""
     raw = read_table(spark, folder, "action_log").select("record_id", "line")
     return poisson_sample(raw, ["record_id"], fraction, seed)
+
+
+# ---------------------------------------------------------------------------------------------
+# Arrival and trend reports
+# ---------------------------------------------------------------------------------------------
+
+LATE_AFTER_SECONDS = 3600
+
+
+def late_arrivals(raw: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per action date: kept lines, lines whose kept copy arrived more than the threshold after
+    its action_time, and their share."""
+    accepted = tag_action_lines(raw, keep=("ingested_at",)).where(F.col("reason").isNull())
+    kept = accepted.groupBy("text").agg(F.min_by("ingested_at", "record_id").alias("ingested_at"))
+    typed = kept.select(parse_utc_timestamp(_nth_field(F.col("text"), 4)).alias("action_time"), "ingested_at")
+    lag = F.unix_micros("ingested_at") - F.unix_micros("action_time")
+    return (typed.groupBy(F.to_date(F.col("action_time")).alias("action_date"))
+            .agg(F.count(F.lit(1)).alias("kept_lines"),
+                 F.count_if(lag > late_after_seconds * 1_000_000).alias("late_lines"))
+            .select("action_date", "kept_lines", "late_lines",
+                    (F.col("late_lines") / F.col("kept_lines")).cast("double").alias("late_share")))
+
+
+def late_action_share(spark: SparkSession, folder: str) -> DataFrame:
+    return late_arrivals(read_table(spark, folder, "action_log"))
+
+
+def daily_category_counts(actions: DataFrame) -> DataFrame:
+    """Clicks, orders and payments per category and UTC day of action_time."""
+    day = actions.select(F.to_date("action_time").alias("action_date"), "click_category_id",
+                         "order_category_ids", "pay_category_ids")
+    events = day.select("action_date", F.explode(F.concat(
+        F.transform(F.when(F.col("click_category_id").isNotNull(), F.array("click_category_id"))
+                    .otherwise(F.array().cast("array<string>")), lambda c: F.struct(c.alias("c"), F.lit(CLICK).alias("k"))),
+        F.transform(F.coalesce("order_category_ids", F.array().cast("array<string>")),
+                    lambda c: F.struct(c.alias("c"), F.lit(ORDER).alias("k"))),
+        F.transform(F.coalesce("pay_category_ids", F.array().cast("array<string>")),
+                    lambda c: F.struct(c.alias("c"), F.lit(PAY).alias("k"))))).alias("e"))
+    return (events.groupBy("action_date", F.col("e.c").alias("category_id"))
+            .agg(F.count_if(F.col("e.k") == CLICK).cast("bigint").alias("click_count"),
+                 F.count_if(F.col("e.k") == ORDER).cast("bigint").alias("order_count"),
+                 F.count_if(F.col("e.k") == PAY).cast("bigint").alias("pay_count")))
+
+
+def category_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_category_counts(load_actions(spark, folder))

@@ -137,3 +137,28 @@ SELECT record_id, (row_number() OVER (ORDER BY record_id) - 1)::BIGINT AS line_n
 
 ACTION_LOG_QUARANTINE = KEPT_ACTIONS + """
 SELECT t.record_id, a.line, t.reason FROM tagged t JOIN action_log a USING (record_id) WHERE t.reason IS NOT NULL"""
+
+LATE_ACTION_SHARE = KEPT_ACTIONS.replace(
+    "SELECT min(record_id) AS record_id, text, any_value(f) AS f FROM tagged WHERE reason IS NULL GROUP BY text",
+    "SELECT min(record_id) AS record_id, text, any_value(f) AS f, arg_min(ingested_at, record_id) AS ingested_at "
+    "FROM (SELECT t.*, a.ingested_at FROM tagged t JOIN action_log a USING (record_id)) WHERE reason IS NULL GROUP BY text"
+) + """
+SELECT strptime(f[5], '%Y-%m-%d %H:%M:%S')::DATE AS action_date, count(*)::BIGINT AS kept_lines,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(strptime(f[5], '%Y-%m-%d %H:%M:%S')::TIMESTAMPTZ)
+                        > 3600000000)::BIGINT AS late_lines,
+       (count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(strptime(f[5], '%Y-%m-%d %H:%M:%S')::TIMESTAMPTZ)
+                         > 3600000000) / count(*))::DOUBLE AS late_share
+FROM kept_text GROUP BY 1"""
+
+CATEGORY_DAILY_TREND = KEPT_ACTIONS + """
+, daily_events AS (
+  SELECT action_time::DATE AS action_date, click_category_id AS category_id, 'click' AS kind
+  FROM kept_actions WHERE click_category_id IS NOT NULL
+  UNION ALL SELECT action_time::DATE, unnest(order_category_ids), 'order' FROM kept_actions WHERE order_category_ids IS NOT NULL
+  UNION ALL SELECT action_time::DATE, unnest(pay_category_ids), 'pay' FROM kept_actions WHERE pay_category_ids IS NOT NULL
+)
+SELECT action_date, category_id,
+       count(*) FILTER (WHERE kind = 'click')::BIGINT AS click_count,
+       count(*) FILTER (WHERE kind = 'order')::BIGINT AS order_count,
+       count(*) FILTER (WHERE kind = 'pay')::BIGINT AS pay_count
+FROM daily_events GROUP BY 1, 2"""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.functions.json_lines import json_members, member
-from loomstat.functions.text import SIGNED_DIGITS, matches, split_keep_empty, strip_one_cr
+from loomstat.functions.text import SIGNED_DIGITS, matches, strip_one_cr
 from loomstat.functions.udfs import int_sum, upper_text
 from loomstat.operators.positional import zip_by_position
 from loomstat.session import run_dir
@@ -117,13 +117,16 @@ def people_view_query(spark: SparkSession, folder: str) -> DataFrame:
 # Comma-separated text and CSV
 # ---------------------------------------------------------------------------------------------
 
+NAME_AGE_SHAPE = r"^[^,]*,-?[0-9]+\z"
+
+
 def _text_people(raw: DataFrame) -> DataFrame:
+    """Exactly two comma fields, the second an integer fitting 32 bits (one pattern, one cast)."""
     text = strip_one_cr(F.col("line"))
-    f = split_keep_empty(text, ",")
-    age = F.get(f, 1)
-    ok = (F.size(f) == 2) & matches(age, SIGNED_DIGITS) & age.try_cast("int").isNotNull()
-    return raw.select("record_id", F.when(ok, F.get(f, 0)).alias("name"),
-                      F.when(ok, age.try_cast("int")).alias("age"),
+    age = F.substring_index(text, ",", -1).try_cast("int")
+    ok = matches(text, NAME_AGE_SHAPE) & age.isNotNull()
+    return raw.select("record_id", F.when(ok, F.substring_index(text, ",", 1)).alias("name"),
+                      F.when(ok, age).alias("age"),
                       F.when(~ok, F.col("line")).alias("line"), ok.alias("_ok"))
 
 

@@ -63,3 +63,24 @@ def test_kafka_resume_writes_each_message_once(spark, sf0001):
         sorted(map(tuple, decoded.select(*key).collect()), key=repr)
     raw = spark.read.parquet(f"{sf0001}/kafka_records.parquet").where("topic = 'test'")
     assert resumed.count() == raw.count()
+
+
+def test_csv_people_match_python_csv(spark):
+    import csv
+
+    from loomstat.plans.people import csv_people
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "odd")
+    raw = spark.read.parquet(f"{folder}/person_csv.parquet")
+    want = {}
+    for r in raw.collect():
+        text = r.line[:-1] if r.line.endswith("\r") else r.line
+        if text == "":
+            continue
+        fields = next(csv.reader([text]))
+        c0 = fields[0] if fields and fields[0] != "" else None
+        c1 = fields[1] if len(fields) > 1 and fields[1] != "" else None
+        want[r.record_id] = (c0, c1)
+    got = {r.record_id: (r._c0, r._c1) for r in csv_people(raw).collect()}
+    assert got == want
