@@ -65,6 +65,11 @@ def parse_utc_timestamp(text: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Colum
     return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(fmt + "X"))
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
 def utf8_text(binary: Column) -> Column:
     """Decode UTF-8 bytes; each ill-formed sequence becomes U+FFFD and NULL stays NULL."""
     return F.make_valid_utf8(binary.cast("string"))

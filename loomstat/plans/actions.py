@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.functions.text import field, matches, parse_utc_timestamp, split_keep_empty, strip_one_cr
+from loomstat.functions.text import field, matches, parse_utc_timestamp, split_keep_empty, strip_one_cr, utc_day
 from loomstat.operators.positional import row_index
 from loomstat.operators.ranking import top_k, top_n_per_group
 from loomstat.operators.sampling import poisson_sample
@@ -448,7 +448,7 @@ def late_arrivals(raw: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS)
     kept = accepted.groupBy("text").agg(F.min_by("ingested_at", "record_id").alias("ingested_at"))
     typed = kept.select(parse_utc_timestamp(_nth_field(F.col("text"), 4)).alias("action_time"), "ingested_at")
     lag = F.unix_micros("ingested_at") - F.unix_micros("action_time")
-    return (typed.groupBy(F.to_date(F.col("action_time")).alias("action_date"))
+    return (typed.groupBy(utc_day(F.col("action_time")).alias("action_date"))
             .agg(F.count(F.lit(1)).alias("kept_lines"),
                  F.count_if(lag > late_after_seconds * 1_000_000).alias("late_lines"))
             .select("action_date", "kept_lines", "late_lines",
@@ -461,7 +461,7 @@ def late_action_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_category_counts(actions: DataFrame) -> DataFrame:
     """Clicks, orders and payments per category and UTC day of action_time."""
-    day = actions.select(F.to_date("action_time").alias("action_date"), "click_category_id",
+    day = actions.select(utc_day(F.col("action_time")).alias("action_date"), "click_category_id",
                          "order_category_ids", "pay_category_ids")
     events = day.select("action_date", F.explode(F.concat(
         F.transform(F.when(F.col("click_category_id").isNotNull(), F.array("click_category_id"))
