@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the action-log queries return.
+"""DuckDB statements stating what the action-log queries return.
 
 Each constant reads the raw ``action_log`` table and is used by the tests to check the Spark
 jobs row for row.  ``KEPT_ACTIONS`` is the shared prefix: validation, typing and

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ad-click queries, over the raw ``ad_log`` table."""
+"""DuckDB statements for the ad-click queries, over the raw ``ad_log`` table."""
 
 KEPT_CLICKS = r"""
 WITH split_lines AS (

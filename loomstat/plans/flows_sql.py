@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the seeded fold of page-flow names."""
+"""DuckDB statements for the seeded fold of page-flow names."""
 
 PAGE_FLOW_FOLD = """
 WITH p AS (SELECT flow_name, row_number() OVER (ORDER BY flow_id) - 1 AS pos, count(*) OVER () AS n FROM page_flows),

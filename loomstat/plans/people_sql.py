@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the people queries, over ``person_json`` and ``person_csv``."""
+"""DuckDB statements for the people queries, over ``person_json`` and ``person_csv``."""
 
 PARSED_PEOPLE = r"""
 WITH objects AS (

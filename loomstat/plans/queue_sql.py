@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queue-number queries."""
+"""DuckDB statements for the queue-number queries."""
 
 QUEUE_VALUE_TOTAL = "SELECT coalesce(sum(value), 0)::BIGINT AS total FROM queue_numbers"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the student queries."""
+"""DuckDB statements for the student queries."""
 
 STUDENTS_BY_AGE = """
 SELECT id, name, age, row_number() OVER (ORDER BY age DESC NULLS LAST, id)::BIGINT AS position FROM students"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the word counts over ``text_lines``."""
+"""DuckDB statements for the word counts over ``text_lines``."""
 
 WORD_COUNT = r"""
 SELECT word, count(*)::BIGINT AS count

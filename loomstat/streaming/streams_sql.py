@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the deterministic stream results.
+"""DuckDB statements for the deterministic stream results.
 
 Batches and windows are defined on the stamped arrival time, so each stream's final result
 is a plain query over the stored table.  Streams over Kafka bytes are not stated here because
