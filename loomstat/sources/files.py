@@ -1,8 +1,9 @@
 """Text outputs: Spark text sinks and a per-partition callback writer.
 
 The callback writer opens one file per partition through ``pyarrow.fs``, so the target can be
-a local, HDFS or object-store URI reachable from the executors.  Each task writes its own
-uniquely named file, so a retried task never appends to another's output.
+a local, HDFS or object-store URI reachable from the executors.  Each attempt writes a hidden
+temporary file and then moves it to the partition's fixed name, so a retried or speculative
+attempt replaces the file instead of adding a second copy of the rows.
 """
 
 from __future__ import annotations
@@ -26,12 +27,14 @@ def write_partition_lines(df: DataFrame, out: str, column: str = "text") -> None
 
         fs, base = pafs.FileSystem.from_uri(target)
         ctx = TaskContext.get()
-        name = f"{base}/part-{ctx.partitionId():05d}-{ctx.attemptNumber()}-{uuid.uuid4().hex[:8]}.txt"
+        final = f"{base}/part-{ctx.partitionId():05d}.txt"
+        temp = f"{base}/.part-{ctx.partitionId():05d}-{ctx.attemptNumber()}-{uuid.uuid4().hex[:8]}.tmp"
         fs.create_dir(base, recursive=True)
-        with fs.open_output_stream(name) as fh:
+        with fs.open_output_stream(temp) as fh:
             for row in rows:
                 value = row[column]
                 fh.write(("" if value is None else value).encode("utf-8") + b"\n")
+        fs.move(temp, final)
 
     df.select(column).foreachPartition(write)
 

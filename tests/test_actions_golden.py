@@ -104,3 +104,18 @@ def test_stream_ingest_repeat_window(spark, tmp_path):
 def test_stream_top10_equals_batch(spark, folder):
     got = [tuple(r) for r in stream_actions.stream_category_top10(spark, folder).collect()]
     assert sorted(got) == sorted(tuple(r) for r in actions.category_top10(spark, folder).collect())
+
+
+def test_empty_log(spark, tmp_path):
+    path = str(tmp_path / "empty")
+    action_log(path, [])
+    write_table(path, "page_flows", {"flow_id": [1], "flow_name": ["f"], "path": ["1,2"]}, PAGE_FLOWS)
+    counts = dict(actions.action_log_quality_counts(spark, path).collect())
+    assert counts == {"total_lines": 0, "rejected_field_count": 0, "rejected_bad_value": 0,
+                      "duplicate_lines": 0, "kept_lines": 0}
+    for query in (actions.ingest_action_log, actions.category_top10, actions.category_top_sessions,
+                  actions.category_top_sessions_nested, actions.category_city_click_matrix,
+                  actions.page_step_counts, actions.session_page_paths, actions.action_log_line_numbers):
+        assert query(spark, path).count() == 0
+    conv = actions.page_conversion(spark, path).collect()
+    assert [(r.from_visits, r.step_count, r.rate) for r in conv] == [(0, 0, None)]
