@@ -1,5 +1,7 @@
 """Hand-made visit log: repeated ids in a list, a category without clicks, a full tie, a line
-that is a click, an order and a payment at once, plus malformed and repeated lines."""
+that is a click, an order and a payment at once, plus malformed and repeated lines.
+
+All log lines here, the malformed ones included, are made up for the test."""
 
 import datetime
 

@@ -1,4 +1,6 @@
-"""Four one-line arrivals, at 1, 4, 7 and 10 seconds, through the arrival-time streams."""
+"""Four one-line arrivals, at 1, 4, 7 and 10 seconds, through the arrival-time streams.
+
+The lines, blank ones included, are made up for the test."""
 
 import datetime
 
