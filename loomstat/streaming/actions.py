@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import IntegerType
 
 from loomstat.plans.actions import ACTION_COLUMNS, category_counts, rank_categories, tag_action_lines, typed_columns
 from loomstat.session import run_dir
@@ -96,10 +97,11 @@ def stream_action_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     for until in _two_runs(spark, folder):
         lines = deduplicated_lines(_log_stream(spark, folder, until))
         run_until_caught_up(lines.writeStream.foreachBatch(write), f"{base}/checkpoint")
+    empty = _typed_or_rejected(spark.createDataFrame([], _FIRST_SEEN_SCHEMA))
     if not written_batches(spark, out):
-        return spark.createDataFrame([], _typed_or_rejected(
-            spark.createDataFrame([], _FIRST_SEEN_SCHEMA)).schema).select(*ACTION_COLUMNS)
-    return spark.read.parquet(out).where(F.col("status") == "kept").select(*ACTION_COLUMNS)
+        return empty.select(*ACTION_COLUMNS)
+    schema = empty.schema.add("batch_id", IntegerType())
+    return spark.read.schema(schema).parquet(out).where(F.col("status") == "kept").select(*ACTION_COLUMNS)
 
 
 def stream_category_top10(spark: SparkSession, folder: str) -> DataFrame:
