@@ -26,6 +26,7 @@ from loomstat.operators.ranking import top_k, top_n_per_group
 from loomstat.operators.sampling import poisson_sample
 from loomstat.operators.sequence import step_counts, steps_and_visits
 from loomstat.session import run_dir
+from loomstat.sources.quarantine import read_part
 from loomstat.sources.tables import read_table
 
 FIELD_COUNT = 13
@@ -174,15 +175,6 @@ def run_action_ingest(raw: DataFrame, out: str) -> IngestResult:
     return IngestResult(f"{out}/status=kept", f"{out}/status=rejected", counts)
 
 
-def _read_part(spark: SparkSession, path: str, columns: list[str], schema: DataFrame) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select(*columns)
-    except Exception as exc:  # an output without any row of this status has no folder
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return schema.limit(0).select(*columns)
-        raise
-
-
 def ingested_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ingest job once and read back the typed table it wrote.
 
@@ -191,7 +183,7 @@ def ingested_actions(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = read_table(spark, folder, "action_log")
     result = run_action_ingest(raw, run_dir(spark, "action_ingest"))
-    return _read_part(spark, result.typed_path, ACTION_COLUMNS, typed_actions(raw))
+    return read_part(spark, result.typed_path, ACTION_COLUMNS, typed_actions(raw))
 
 
 def ingest_action_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +195,7 @@ def action_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected lines of the ingest job with record_id, line and reason."""
     raw = read_table(spark, folder, "action_log")
     result = run_action_ingest(raw, run_dir(spark, "action_ingest"))
-    return _read_part(spark, result.quarantine_path, ["record_id", "line", "reason"],
+    return read_part(spark, result.quarantine_path, ["record_id", "line", "reason"],
                       tag_action_lines(raw))
 
 

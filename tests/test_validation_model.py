@@ -8,7 +8,6 @@ import datetime
 import random
 import re
 
-from pyspark.sql import functions as F
 
 from loomstat.plans.actions import tag_action_lines
 from loomstat.plans.ads import tag_ad_lines
