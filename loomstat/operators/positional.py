@@ -18,13 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loomstat.operators.sizing import range_partitions
 from loomstat.session import work_root
 
 
-def _partition_count(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def row_index(df: DataFrame, order: Sequence[Column], index_col: str = "index",
               group: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
     """Add a 0-based, gap-free position in ``order`` (within each ``group`` if given).
@@ -33,7 +30,7 @@ def row_index(df: DataFrame, order: Sequence[Column], index_col: str = "index",
     """
     spark = df.sparkSession
     work_root(spark)
-    n = num_partitions or _partition_count(df)
+    n = num_partitions or range_partitions(df)
     group = list(group)
     keys = [F.col(g) for g in group] + list(order)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loomstat.operators.sizing import range_partitions
 from loomstat.session import work_root
 
 _OUT = T.StructType([
@@ -84,7 +85,7 @@ def _partition_summaries(df: DataFrame, group: str, order: Sequence[Column], val
                          num_partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     work_root(spark)
-    n = num_partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = num_partitions or range_partitions(df)
     ranged = (df.select(F.col(group).cast("string").alias("_g"), F.col(value).cast("string").alias("_v"),
                         *[o for o in order])
               .repartitionByRange(n, *[F.col("_g")] + list(order))
