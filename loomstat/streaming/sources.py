@@ -35,25 +35,44 @@ def _arrow_dataset(path: str):
     return ds.dataset(local_path(path), format="parquet")
 
 
-def _column_stats(path: str, column: str):
+_FOOTERS: dict = {}
+
+
+def _footer(file_path: str):
+    """Parquet footer of a file, cached by path, size and modification time."""
+    import os
+
     import pyarrow.parquet as pq
+    st = os.stat(file_path) if os.path.exists(file_path) else None
+    key = (file_path, st.st_size if st else None, st.st_mtime_ns if st else None)
+    if key not in _FOOTERS:
+        _FOOTERS[key] = pq.ParquetFile(file_path).metadata
+    return _FOOTERS[key]
+
+
+def _group_stats(md, g: int, column: str):
+    idx = md.schema.to_arrow_schema().get_field_index(column)
+    st = md.row_group(g).column(idx).statistics
+    if st is None or not st.has_min_max:
+        return None
+    return st.min, st.max
+
+
+def _column_stats(path: str, column: str):
+    """Smallest and largest value of ``column`` over all files, from footers where possible."""
+    import pyarrow.compute as pc
     lo = hi = None
-    ds = _arrow_dataset(path)
-    for frag in ds.get_fragments():
-        md = pq.ParquetFile(frag.path).metadata
-        idx = md.schema.to_arrow_schema().get_field_index(column)
+    for frag in _arrow_dataset(path).get_fragments():
+        md = _footer(frag.path)
         for g in range(md.num_row_groups):
-            st = md.row_group(g).column(idx).statistics
-            if st is None or not st.has_min_max:
-                t = frag.to_table(columns=[column])
-                import pyarrow.compute as pc
-                mm = pc.min_max(t.column(column))
-                gmin, gmax = mm["min"].as_py(), mm["max"].as_py()
-            else:
-                gmin, gmax = st.min, st.max
-            if gmin is not None:
-                lo = gmin if lo is None else min(lo, gmin)
-                hi = gmax if hi is None else max(hi, gmax)
+            mm = _group_stats(md, g, column)
+            if mm is None:
+                t = frag.subset(row_group_ids=[g]).to_table(columns=[column])
+                r = pc.min_max(t.column(column))
+                mm = (r["min"].as_py(), r["max"].as_py())
+            if mm[0] is not None:
+                lo = mm[0] if lo is None else min(lo, mm[0])
+                hi = mm[1] if hi is None else max(hi, mm[1])
     return lo, hi
 
 
@@ -114,12 +133,27 @@ class _KafkaTableReader(DataSourceStreamReader):
         self.until = json.loads(options["until"]) if options.get("until") else None
 
     def _ends(self):
+        """Next offset per partition of the topic (the broker's latest offsets).
+
+        Row groups holding one topic and one partition answer from their statistics; only
+        mixed row groups are read.
+        """
         import pyarrow.dataset as ds
-        t = _arrow_dataset(self.path).to_table(columns=["partition", "offset"],
-                                               filter=ds.field("topic") == self.topic)
-        agg = t.group_by("partition").aggregate([("offset", "max")])
-        ends = {str(p): int(o) + 1 for p, o in zip(agg.column("partition").to_pylist(),
-                                                    agg.column("offset_max").to_pylist())}
+        ends: dict = {}
+        for frag in _arrow_dataset(self.path).get_fragments():
+            md = _footer(frag.path)
+            for g in range(md.num_row_groups):
+                topic, part, off = (_group_stats(md, g, c) for c in ("topic", "partition", "offset"))
+                if topic and part and off and topic[0] == topic[1] and part[0] == part[1]:
+                    if topic[0] == self.topic:
+                        key = str(part[0])
+                        ends[key] = max(ends.get(key, 0), int(off[1]) + 1)
+                    continue
+                t = frag.subset(row_group_ids=[g]).to_table(
+                    columns=["partition", "offset"], filter=ds.field("topic") == self.topic)
+                agg = t.group_by("partition").aggregate([("offset", "max")])
+                for p, o in zip(agg.column("partition").to_pylist(), agg.column("offset_max").to_pylist()):
+                    ends[str(p)] = max(ends.get(str(p), 0), int(o) + 1)
         if self.until is not None:
             ends = {p: min(o, int(self.until.get(p, o))) for p, o in ends.items()}
         return ends

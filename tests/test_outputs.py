@@ -84,3 +84,28 @@ def test_csv_people_match_python_csv(spark):
         want[r.record_id] = (c0, c1)
     got = {r.record_id: (r._c0, r._c1) for r in csv_people(raw).collect()}
     assert got == want
+
+
+def test_kafka_source_offsets_from_row_group_statistics(spark, tmp_path):
+    """Row groups holding one partition each answer latest offsets from their statistics."""
+    import datetime
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = tmp_path / "kafka"
+    folder.mkdir()
+    rows = []
+    t0 = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
+    for topic in ("audit", "test"):
+        for part in range(3):
+            for off in range(0, 40, 3):  # offsets with gaps; values made up for the test
+                rows.append((topic, part, off, None, f"m {part} {off}".encode(), t0 + datetime.timedelta(seconds=off)))
+    rows.sort(key=lambda r: (r[0], r[1], r[2]))
+    schema = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("key", pa.binary()), ("value", pa.binary()), ("timestamp", pa.timestamp("us", tz="UTC"))])
+    table = pa.table({n: [r[i] for r in rows] for i, n in enumerate(schema.names)}, schema=schema)
+    pq.write_table(table, str(folder / "kafka_records.parquet"), row_group_size=14)
+    resumed = stream_kafka.stream_kafka_checkpoint_resume(spark, str(folder))
+    got = sorted((r.partition, r.offset) for r in resumed.collect())
+    assert got == sorted((r[1], r[2]) for r in rows if r[0] == "test")
