@@ -96,7 +96,8 @@ def stream_action_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     for until in _two_runs(spark, folder):
         lines = deduplicated_lines(_log_stream(spark, folder, until))
-        run_until_caught_up(lines.writeStream.foreachBatch(write), f"{base}/checkpoint")
+        run_until_caught_up(lines.writeStream.foreachBatch(write), f"{base}/checkpoint",
+                            table_path(folder, "action_log"))
     empty = _typed_or_rejected(spark.createDataFrame([], _FIRST_SEEN_SCHEMA))
     if not written_batches(spark, out):
         return empty.select(*ACTION_COLUMNS)
@@ -124,7 +125,8 @@ def stream_category_top10(spark: SparkSession, folder: str) -> DataFrame:
 
     for until in _two_runs(spark, folder):
         lines = deduplicated_lines(_log_stream(spark, folder, until))
-        run_until_caught_up(lines.writeStream.foreachBatch(update), f"{base}/checkpoint")
+        run_until_caught_up(lines.writeStream.foreachBatch(update), f"{base}/checkpoint",
+                            table_path(folder, "action_log"))
     ids = written_batches(spark, top_dir)
     if not ids:
         return spark.createDataFrame([], schema)

@@ -60,6 +60,6 @@ def stream_kafka_word_count(spark: SparkSession, folder: str) -> DataFrame:
               .groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count")))
     base = run_dir(spark, "kafka_word_count")
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(write_batches(f"{base}/out")),
-                        f"{base}/checkpoint")
+                        f"{base}/checkpoint", table_path(folder, "kafka_records"))
     return read_latest_per_key(spark, f"{base}/out", "batch_start timestamp, word string, count bigint",
                                ["batch_start", "word"])

@@ -48,9 +48,41 @@ def write_batches(out: str, transform: Callable[[DataFrame, int], DataFrame] | N
     return write
 
 
-def run_until_caught_up(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop (state and offsets kept in ``checkpoint``)."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+STATE_PARTITION_BYTES = 64 << 20
+
+
+def _input_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
+def state_partitions(spark: SparkSession, input_path: str) -> int:
+    """Shuffle/state partitions for a new stateful query: enough for the input's size, at least
+    the cores, at most the session's setting."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    wanted = -(-_input_bytes(spark, input_path) // STATE_PARTITION_BYTES)
+    return max(1, min(configured, max(cores, wanted)))
+
+
+def run_until_caught_up(writer, checkpoint: str, input_path: str | None = None) -> None:
+    """Process everything available now, then stop (state and offsets kept in ``checkpoint``).
+
+    With ``input_path``, a query starting without a checkpoint gets its state partition count
+    from the input's size; a restarted query keeps the count stored in its checkpoint.
+    """
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key) if (spark and input_path) else None
+    if previous is not None:
+        spark.conf.set(key, str(state_partitions(spark, input_path)))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -40,13 +40,14 @@ def windowed_word_counts(lines: DataFrame, length: str, slide: str | None = None
     return tokens.groupBy("w", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _run_update(spark: SparkSession, counts: DataFrame, name: str, preview: int = 0,
+def _run_update(spark: SparkSession, counts: DataFrame, name: str, folder: str, preview: int = 0,
                 checkpoint: str | None = None, out: str | None = None) -> tuple[str, str]:
     base = run_dir(spark, name)
     out = out or f"{base}/out"
     checkpoint = checkpoint or f"{base}/checkpoint"
     run_until_caught_up(counts.writeStream.outputMode("update")
-                        .foreachBatch(write_batches(out, preview=preview)), checkpoint)
+                        .foreachBatch(write_batches(out, preview=preview)), checkpoint,
+                        table_path(folder, "text_lines"))
     return out, checkpoint
 
 
@@ -62,7 +63,7 @@ def _window_counts(counts: DataFrame) -> DataFrame:
 def stream_socket_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of each 5-second arrival batch, no carry-over; prints 10 rows per batch."""
     counts = _batch_counts(windowed_word_counts(text_stream(spark, folder, "socket"), "5 seconds"))
-    out, _ = _run_update(spark, counts, "socket_word_count", preview=10)
+    out, _ = _run_update(spark, counts, "socket_word_count", folder, preview=10)
     return read_latest_per_key(spark, out, BATCH_COUNT_SCHEMA, ["batch_start", "word"])
 
 
@@ -75,7 +76,7 @@ def stream_receiver_word_count(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = f"{base}/out", f"{base}/checkpoint"
     for until in ([half, None] if half is not None else [None]):
         counts = _batch_counts(windowed_word_counts(text_stream(spark, folder, "receiver", until), "5 seconds"))
-        _run_update(spark, counts, "receiver_word_count", preview=100, checkpoint=checkpoint, out=out)
+        _run_update(spark, counts, "receiver_word_count", folder, preview=100, checkpoint=checkpoint, out=out)
     return read_latest_per_key(spark, out, BATCH_COUNT_SCHEMA, ["batch_start", "word"])
 
 
@@ -100,14 +101,14 @@ def stream_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     totals = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     base = run_dir(spark, "running_word_count")
     run_until_caught_up(totals.writeStream.outputMode("complete").foreachBatch(write_batches(f"{base}/out")),
-                        f"{base}/checkpoint")
+                        f"{base}/checkpoint", table_path(folder, "text_lines"))
     return read_latest_batch(spark, f"{base}/out", "word string, count bigint")
 
 
 def stream_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """9-second windows ending on every multiple of 3 seconds."""
     counts = _window_counts(windowed_word_counts(text_stream(spark, folder, "socket"), "9 seconds", "3 seconds"))
-    out, _ = _run_update(spark, counts, "sliding_word_count", preview=10)
+    out, _ = _run_update(spark, counts, "sliding_word_count", folder, preview=10)
     return read_latest_per_key(spark, out, WINDOW_COUNT_SCHEMA, ["window_end", "word"])
 
 
@@ -118,7 +119,7 @@ def hopping_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hopping_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    out, _ = _run_update(spark, hopping_counts(spark, folder), "hopping_word_count")
+    out, _ = _run_update(spark, hopping_counts(spark, folder), "hopping_word_count", folder)
     return read_latest_per_key(spark, out, WINDOW_COUNT_SCHEMA, ["window_end", "word"])
 
 
@@ -128,7 +129,7 @@ def stream_window_positive_counts(spark: SparkSession, folder: str) -> DataFrame
     The watermark lets the state store drop windows that can no longer change.
     """
     counts = hopping_counts(spark, folder).where(F.col("count") > 0)
-    out, _ = _run_update(spark, counts, "window_positive_counts")
+    out, _ = _run_update(spark, counts, "window_positive_counts", folder)
     return read_latest_per_key(spark, out, WINDOW_COUNT_SCHEMA, ["window_end", "word"]).where(F.col("count") > 0)
 
 
