@@ -1,8 +1,8 @@
 """Partition counts for explicit range layouts, sized from the data rather than fixed.
 
 An explicit ``repartitionByRange(n, ...)`` is not resized by adaptive execution, so ``n``
-comes from the optimizer's size estimate: about ``TARGET_PARTITION_BYTES`` per partition,
-never fewer than the session's shuffle partitions.
+comes from the optimizer's size estimate: about ``TARGET_PARTITION_BYTES`` per partition and
+at least one per core.  Without an estimate the session's shuffle partitions are used.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ def estimated_bytes(df: DataFrame) -> int | None:
 
 
 def range_partitions(df: DataFrame) -> int:
-    base = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spark = df.sparkSession
     size = estimated_bytes(df)
     if size is None:
-        return base
-    return max(base, min(MAX_PARTITIONS, math.ceil(size / TARGET_PARTITION_BYTES)))
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, min(MAX_PARTITIONS, math.ceil(size / TARGET_PARTITION_BYTES)))

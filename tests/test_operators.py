@@ -154,6 +154,6 @@ def test_conform_binds_by_name(spark):
 def test_range_partitions_follow_estimated_size(spark):
     from loomstat.operators.sizing import TARGET_PARTITION_BYTES, range_partitions
     small = spark.range(100)
-    assert range_partitions(small) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert range_partitions(small) == spark.sparkContext.defaultParallelism
     big = spark.range(10 ** 10)  # estimated at 8 bytes per row; never executed
     assert range_partitions(big) == math.ceil(8 * 10 ** 10 / TARGET_PARTITION_BYTES)
