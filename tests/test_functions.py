@@ -33,3 +33,11 @@ def test_registered_functions(spark):
     assert [r[0] for r in df.select(upper_text("name")).collect()] == ["STRASSE", None, "ÉLAN 小明"]
     nums = spark.createDataFrame([(1, 5), (1, None), (2, None)], "g int, v bigint")
     assert dict(nums.groupBy("g").agg(int_sum("v")).collect()) == {1: 5, 2: 0}
+
+
+def test_list_databases(spark, tmp_path):
+    from loomstat.sources.catalog import list_databases
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS loomstat_listing LOCATION '{tmp_path}/db'")
+    names = [r[0] for r in list_databases(spark, "loomstat_*").collect()]
+    assert names == ["loomstat_listing"]
+    spark.sql("DROP DATABASE loomstat_listing")
