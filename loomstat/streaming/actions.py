@@ -28,6 +28,7 @@ from loomstat.streaming.sources import midpoint_key, ordered_table_stream
 REPEAT_WINDOW_US = 3 * 24 * 3600 * 1_000_000
 WATERMARK_DELAY = "1 hour"
 _REJECT_PREFIX = "\u0000"
+REJECT_GROUPS = 1024
 _FIRST_SEEN_SCHEMA = "record_id bigint, line string, text string, reason string, ingested_at timestamp"
 _FIRST_SEEN_COLUMNS = ["record_id", "line", "text", "reason", "ingested_at"]
 _STATE_SCHEMA = "kept_at_us bigint"
@@ -62,8 +63,9 @@ def _first_seen(key, frames, state):
 def deduplicated_lines(lines: DataFrame) -> DataFrame:
     """Tagged lines with repeats of kept texts inside the window removed."""
     tagged = tag_action_lines(lines, keep=("ingested_at",))
+    # Rejected lines need no state: they travel in a bounded number of pass-through groups.
     key = F.when(F.col("reason").isNull(), F.col("text")).otherwise(
-        F.concat(F.lit(_REJECT_PREFIX), F.col("record_id").cast("string")))
+        F.concat(F.lit(_REJECT_PREFIX), F.pmod(F.col("record_id"), F.lit(REJECT_GROUPS)).cast("string")))
     return (tagged.withWatermark("ingested_at", WATERMARK_DELAY).withColumn("_key", key)
             .groupBy("_key")
             .applyInPandasWithState(_first_seen, _FIRST_SEEN_SCHEMA, _STATE_SCHEMA, "append",
