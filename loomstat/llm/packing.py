@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from loomstat.llm.batches import distinct_parts, runs_by_bytes
 
-RUN_BYTES = 32 << 20
-KNOWN_WORDS = 300_000
+RUN_BYTES = 12 << 20
+KNOWN_WORDS = 100_000
 PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 PLAIN_WORD = re.compile(f"[{PLAIN_LETTERS}]+").fullmatch
 POOL_PIECES = 2048
