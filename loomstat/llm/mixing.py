@@ -17,17 +17,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomstat.session import run_dir
+from loomstat.llm.storage import stored
 
 SLICE_BITS = 12  # an epoch's order is cut into 4096 slices, of which one is summed row by row
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def share_amounts(children: DataFrame) -> DataFrame:
     """Share each parent's ``amount`` among its children: (path, amount).
 

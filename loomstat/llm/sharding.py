@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomstat.llm.storage import stored
 from loomstat.session import run_dir
 
 BUCKET_BYTES = 8 << 20
@@ -29,8 +30,8 @@ def write_shards(df: DataFrame, path: str, shards: int = 16, seed: int = 0, id_c
     buckets = max(1, -(-(total["bytes"] or 0) // bucket_bytes))
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(buckets)).cast("int")
     so_far = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = df.groupBy(bucket.alias("bucket")).count().select(
-        "bucket", F.coalesce(F.sum("count").over(so_far), F.lit(0)).alias("first"))
+    starts = stored(df.groupBy(bucket.alias("bucket")).count().select(
+        "bucket", F.coalesce(F.sum("count").over(so_far), F.lit(0)).alias("first")), "shard-starts")
 
     columns = [c for c in df.columns if c.lower() not in ("shard", "slot")]
     row = F.struct(F.xxhash64(F.lit(seed + 1), F.col(id_col)).alias("key"), F.struct(*columns).alias("row"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from loomstat.llm.components import connected_components
 from loomstat.llm.golay import codeword_indices
-from loomstat.session import run_dir
+from loomstat.llm.storage import stored
 
 SEGMENTS = ((42, 22), (21, 21), (0, 21))  # lowest bit, bits
 MOST_BITS = 4
@@ -151,22 +151,15 @@ def simhash_components(df: DataFrame, id_col: str = "doc_id", text_col: str = "t
     any other.  Repeated rows stay.  A null id stays null and never names a component, unless no
     row of the component has an id.  Other columns are not read; an empty table gives no rows.
     """
-    spark = df.sparkSession
-    stored = run_dir(spark, "simhash")
-    fingerprints(df, id_col, text_col, shingle_words).write.parquet(stored)
-    rows = spark.read.parquet(stored)
+    rows = stored(fingerprints(df, id_col, text_col, shingle_words), "simhash")
     groups = rows.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     keys = groups.select("fingerprint").mapInArrow(keyed, "key long, fingerprint long")
     edges = keys.repartition("key").sortWithinPartitions("key").mapInArrow(linked, "a long, b long")
     roots = connected_components(edges)
-    named = groups.join(roots, groups["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    stored_groups = run_dir(spark, "simhash-groups")
-    named.write.parquet(stored_groups)
-    named = spark.read.parquet(stored_groups)
+    named = stored(groups.join(roots, groups["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")), "simhash-groups")
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = named.join(smallest, "root").select("fingerprint", "component_id")
-    stored_members = run_dir(spark, "simhash-members")
-    members.write.parquet(stored_members)  # stored, so that the join below can split a crowded fingerprint
-    return rows.join(spark.read.parquet(stored_members), "fingerprint").select(
+    # Stored, so that the last join can split a crowded fingerprint.
+    members = stored(named.join(smallest, "root").select("fingerprint", "component_id"), "simhash-members")
+    return rows.join(members, "fingerprint").select(
         F.col("id").alias(id_col), "fingerprint", "component_id")
