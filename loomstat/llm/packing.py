@@ -30,6 +30,7 @@ KNOWN_WORDS = 100_000
 PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 PLAIN_WORD = re.compile(f"[{PLAIN_LETTERS}]+").fullmatch
 POOL_PIECES = 2048
+PLACED = 1e18  # the size of a piece that is already in a sequence: it fits nowhere
 POOL_TOKENS = 4 << 20
 
 
@@ -114,12 +115,12 @@ def fill_sequences(sizes: np.ndarray, limits: np.ndarray, cut: int) -> tuple[lis
             i = int(np.argmax(np.where(fits, (weight * room) @ left, -1.0)))
             if fits[i]:
                 taken = left[:, i].copy()
-                left[:, i] = np.inf
+                left[:, i] = PLACED
                 remaining -= 1
             else:
                 if not cut or room[0] < cut:
                     break
-                i = int(np.argmax(np.where(left[0] < np.inf, left[0], -1.0)))
+                i = int(np.argmax(np.where(left[0] < PLACED, left[0], -1.0)))
                 quiet = left[0, i] - left[2, i]  # tokens before the first that bears loss
                 tokens = min(room[0], quiet + room[2], left[0, i] - 1)
                 if tokens < cut:

@@ -53,7 +53,7 @@ def sensitivity(name: str) -> float:
 
 def randomness(literal: str) -> float:
     """0 for what is no secret by its form, up to 1 for about 3.5 bits a character over 8 characters or more."""
-    if len(literal) < 6 or " " in literal or "://" in literal:
+    if len(literal) < 6 or " " in literal or "://" in literal or literal == REPLACEMENT:
         return 0.0
     entropy = -sum(n / len(literal) * math.log2(n / len(literal)) for n in Counter(literal).values())
     mixed = any(c.isdigit() for c in literal) + any(c.isalpha() for c in literal)
