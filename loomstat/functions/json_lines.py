@@ -3,13 +3,14 @@
 Spark's JSON functions accept text after the first object, rewrite numbers (``1e2`` becomes
 ``100.0``) and keep repeated names, so exact member extraction runs as a small vectorised
 helper: it returns each top-level member's name, kind and text, with numbers exactly as
-written, nested values as compact JSON, the last of a repeated name, and NULL when the line is
+written, nested values as written but for white space, the last of a repeated name, and NULL when the line is
 not exactly one JSON object.
 """
 
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -20,87 +21,55 @@ MEMBERS_TYPE = T.ArrayType(T.StructType([T.StructField("key", T.StringType()),
                                          T.StructField("value", T.StringType())]))
 
 
-class _Number(str):
-    """A JSON number kept as its source text."""
-
-
-class _Object:
-    __slots__ = ("pairs",)
-
-    def __init__(self, pairs):
-        self.pairs = pairs
+SPACE = re.compile(r"[ \t\n\r]*")
+SPACE_OR_STRING = re.compile(r'("(?:[^"\\]|\\.)*")|[ \t\n\r]+')
+KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
-def make_decoder() -> json.JSONDecoder:
-    return json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant,
-                            object_pairs_hook=_Object)
+def _decoder() -> json.JSONDecoder:
+    """Numbers stay text, so none is too long."""
+    return json.JSONDecoder(parse_float=str, parse_int=str, parse_constant=_reject_constant)
 
 
 def _clean(s: str) -> str:
-    try:
-        s.encode("utf-8")
-        return s
-    except UnicodeEncodeError:
-        return s.encode("utf-8", "replace").decode("utf-8")
-
-
-def _compact(v) -> str:
-    if isinstance(v, _Object):
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(x) for k, x in v.pairs) + "}"
-    if isinstance(v, list):
-        return "[" + ",".join(_compact(x) for x in v) + "]"
-    if isinstance(v, _Number):
-        return str(v)
-    if v is True:
-        return "true"
-    if v is False:
-        return "false"
-    if v is None:
-        return "null"
-    return json.dumps(v, ensure_ascii=False)
-
-
-def _kind_and_text(v):
-    if isinstance(v, _Object):
-        return "object", _compact(v)
-    if isinstance(v, list):
-        return "array", _compact(v)
-    if isinstance(v, _Number):
-        return "number", str(v)
-    if isinstance(v, bool):
-        return "boolean", "true" if v else "false"
-    if v is None:
-        return "null", None
-    return "string", _clean(v)
+    """The string with lone surrogates replaced."""
+    return s.encode("utf-8", "replace").decode("utf-8")
 
 
 def object_members(line, decoder: json.JSONDecoder | None = None):
     """Members of a line that is exactly one JSON object, else None."""
     if line is None:
         return None
+    decoder = decoder or _decoder()
     try:
-        obj = (decoder or make_decoder()).decode(line)
+        if not isinstance(decoder.decode(line), dict):
+            return None
+        last, at = {}, SPACE.match(line).end()
+        while line[at] != "}":  # at the opening brace or a comma
+            at = SPACE.match(line, at + 1).end()
+            if line[at] == "}":
+                break
+            key, at = decoder.raw_decode(line, at)
+            at = SPACE.match(line, SPACE.match(line, at).end() + 1).end()
+            value, end = decoder.raw_decode(line, at)
+            kind = KINDS.get(line[at], "number")
+            if kind in ("object", "array"):
+                value = SPACE_OR_STRING.sub(lambda m: m[1] or "", line[at:end])
+            last[key] = kind, line[at:end] if kind == "boolean" else value
+            at = SPACE.match(line, end).end()
     except (ValueError, RecursionError):
         return None
-    if not isinstance(obj, _Object):
-        return None
-    last = {}
-    for k, v in obj.pairs:
-        last[k] = v
-    out = []
-    for k, v in last.items():
-        kind, text = _kind_and_text(v)
-        out.append({"key": _clean(k), "kind": kind, "value": text})
-    return out
+    return [{"key": _clean(key), "kind": kind, "value": None if value is None else _clean(value)}
+            for key, (kind, value) in last.items()]
 
 
 @F.pandas_udf(MEMBERS_TYPE)
 def json_members(lines: pd.Series) -> pd.Series:
-    decoder = make_decoder()
+    decoder = _decoder()
     return lines.map(lambda line: object_members(line, decoder))
 
 

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 DIGITS = r"^[0-9]+\z"
 SIGNED_DIGITS = r"^-?[0-9]+\z"
+WELL_FORMED = "|".join([  # UTF-8 sequences
+    r"[\x00-\x7f]++", r"[\xc2-\xdf][\x80-\xbf]", r"\xe0[\xa0-\xbf][\x80-\xbf]",
+    r"[\xe1-\xec\xee\xef][\x80-\xbf]{2}", r"\xed[\x80-\x9f][\x80-\xbf]", r"\xf0[\x90-\xbf][\x80-\xbf]{2}",
+    r"[\xf1-\xf3][\x80-\xbf]{3}", r"\xf4[\x80-\x8f][\x80-\xbf]{2}"])
 
 
 def strip_one_cr(line: Column) -> Column:
@@ -71,8 +75,11 @@ def utc_day(ts: Column) -> Column:
 
 
 def utf8_text(binary: Column) -> Column:
-    """Decode UTF-8 bytes; each ill-formed sequence becomes U+FFFD and NULL stays NULL."""
-    return F.make_valid_utf8(binary.cast("string"))
+    """Decode UTF-8 bytes; every byte outside a well-formed sequence becomes U+FFFD and NULL stays NULL."""
+    text = binary.cast("string")
+    # One character per byte; U+FFFD is written as its own three bytes.
+    bytewise = F.regexp_replace(F.decode(binary, "ISO-8859-1"), rf"\G((?:{WELL_FORMED})*+)[\x80-\xff]", "$1\u00ef\u00bf\u00bd")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(bytewise, "ISO-8859-1").cast("string"))
 
 
 def _quote(sep: str) -> str:

@@ -1,29 +1,24 @@
 """User-defined functions callable from SQL.
 
-``upper_text`` is a vectorised scalar UDF with Python's locale-independent full case mapping
-(``ß`` -> ``SS``).  ``int_sum`` is a grouped-aggregate pandas UDF: NULLs are skipped, the sum
-is 64-bit and an all-NULL group gives 0.  A pandas aggregate has no partial step and sees a
-whole group at once, so callers apply it per bucket and then over the bucket results.
+``upper_text`` is a SQL function with locale-independent full case mapping (``ß`` -> ``SS``).
+``int_sum`` is a grouped-aggregate Arrow UDF: NULLs are skipped, the sum is exact in 64 bits and an
+all-NULL group gives 0.  Such an aggregate has no partial step and sees a whole group at once, so
+callers apply it to groups of limited size and then over their results.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import LongType
 
 
-@F.pandas_udf(T.StringType())
-def upper_text(s: pd.Series) -> pd.Series:
-    return s.map(lambda x: None if x is None else x.upper())
+@F.arrow_udf(LongType())
+def int_sum(v: pa.Array) -> int:
+    return pc.sum(v).as_py() or 0
 
 
-@F.pandas_udf(T.LongType())
-def int_sum(v: pd.Series) -> int:
-    return int(v.dropna().astype("int64").sum())
-
-
-def register_all(spark: SparkSession, upper_name: str = "upper_text", sum_name: str = "int_sum") -> None:
-    spark.udf.register(upper_name, upper_text)
-    spark.udf.register(sum_name, int_sum)
+def register_upper_text(spark: SparkSession) -> None:
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION upper_text(s STRING) RETURNS STRING RETURN upper(s)")

@@ -22,11 +22,6 @@ def positional_bucket(position: Column, count: Column, buckets: int) -> Column:
     return F.floor(((position + 1) * buckets - 1) / count).cast("int")
 
 
-def sum_by_key(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum(F.col(value).cast("bigint")).alias("total"),
-                                 F.count(F.lit(1)).alias("rows"))
-
-
 def combine_by_key(df: DataFrame, key: str, bucket: str, value: str, seed: int,
                    out: str = "combined") -> DataFrame:
     """Per key: sum of values plus ``seed`` once for every bucket holding the key."""

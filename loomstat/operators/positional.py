@@ -4,19 +4,15 @@
 range-partitioned on the ordering, so a hot group is spread over many tasks; the range layout
 is checkpointed once so that the per-partition counts and the numbering see the same
 boundaries; per-partition counts become offsets through a window over at most one row per
-(partition, group); each partition then numbers its rows with one Arrow pass.
+(partition, group), to which each row adds its place in the partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loomstat.operators.sizing import range_partitions
 from loomstat.session import work_root
@@ -34,55 +30,18 @@ def row_index(df: DataFrame, order: Sequence[Column], index_col: str = "index",
     group = list(group)
     keys = [F.col(g) for g in group] + list(order)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id())
-    counts = tagged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
+    # On the stored layout this id is the partition and, in its lower 33 bits, the place there.
+    tagged = ranged.withColumn("_at", F.monotonically_increasing_id()).withColumn("_pid", F.shiftright("_at", 33))
+    place = F.col("_at").bitwiseAND((1 << 33) - 1)
+    runs = tagged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias("_first"))
     # Without groups this window sees one row per partition.
     before = Window.partitionBy(*(group or [F.lit(0)])).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", *group,
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = _local_positions(ranged, group, "_local")
-    if group:
-        joined = local.join(offsets, ["_pid", *group], "left")
-    else:
-        # One row per partition: bounded by the partition count chosen above.
-        joined = local.join(F.broadcast(offsets), ["_pid"], "left")
-    return joined.withColumn(index_col, (F.col("_offset") + F.col("_local")).cast("bigint")) \
-        .drop("_pid", "_offset", "_local")
-
-
-def _local_positions(ranged: DataFrame, group: list[str], name: str) -> DataFrame:
-    """Position of each row within its (partition, group) run; rows arrive sorted."""
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_pid", T.IntegerType()),
-                                                  T.StructField(name, T.LongType())])
-
-    def number(batches):
-        pid = TaskContext.get().partitionId()
-        carry_key, carry_next = None, 0
-        for batch in batches:
-            rows = batch.num_rows
-            if rows == 0:
-                continue
-            if group:
-                keys = batch.select(group).to_pandas()
-                local = keys.groupby(group, sort=False, dropna=False).cumcount().to_numpy()
-                first = tuple(keys.iloc[0])
-                if carry_key is not None and first == carry_key:
-                    same = (keys == list(first)).all(axis=1).to_numpy()
-                    run = same.argmin() if not same.all() else rows
-                    local[:run] += carry_next
-                last = tuple(keys.iloc[-1])
-                carry_next = int(local[-1]) + 1
-                carry_key = last
-                positions = pa.array(local, pa.int64())
-            else:
-                positions = pc.add(pa.array(range(rows), pa.int64()), carry_next)
-                carry_next += rows
-            yield pa.RecordBatch.from_arrays(
-                batch.columns + [pa.array([pid] * rows, pa.int32()), positions],
-                schema=pa.schema(list(batch.schema) + [pa.field("_pid", pa.int32()),
-                                                       pa.field(name, pa.int64())]))
-
-    return ranged.mapInArrow(number, schema)
+    offsets = runs.select(F.col("_pid").alias("_run"), *(F.col(g).alias(f"_run_{g}") for g in group),
+                          (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_offset"))
+    same = F.col("_pid") == F.col("_run")
+    for g in group:
+        same &= F.col(g).eqNullSafe(F.col(f"_run_{g}"))
+    return tagged.join(offsets, same).select(*df.columns, (F.col("_offset") + place).alias(index_col))
 
 
 def zip_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[Column],
@@ -90,16 +49,9 @@ def zip_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[Colu
     """Pair the i-th row of ``left`` with the i-th row of ``right``; unequal sizes fail the job."""
     a = row_index(left, left_order, position_col)
     b = row_index(right, right_order, position_col)
-    a_cols = [c for c in a.columns if c != position_col]
-    b_cols = [c for c in b.columns if c != position_col]
-    a = a.withColumn("_l", F.lit(True))
-    b = b.withColumn("_r", F.lit(True))
-    joined = a.join(b, position_col, "full_outer")
-    # The check is part of an output column, so it cannot be pruned away.
-    checked = F.when(F.col("_l").isNull() | F.col("_r").isNull(),
-                     F.raise_error(F.lit("zip_by_position: inputs have different row counts"))
-                     ).otherwise(F.col(position_col))
-    return joined.select(checked.alias(position_col), *a_cols, *b_cols)
+    if a.count() != b.count():
+        raise ValueError("zip_by_position: inputs have different row counts")
+    return a.join(b, position_col).select(position_col, *(c for c in [*a.columns, *b.columns] if c != position_col))
 
 
 def zip_within_bucket(left: DataFrame, right: DataFrame, bucket: str, left_order: Sequence[Column],

@@ -10,13 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loomstat.session import run_dir
+
 
 def subtract_rows(left: DataFrame, right: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     cols = list(columns or left.columns)
-    keys = right.select(*cols).distinct()
+    # Stored, so that the join can split a left row that repeats very often.
+    path = run_dir(left.sparkSession, "subtract")
+    right.select(*cols).distinct().write.parquet(path)
+    keys = left.sparkSession.read.parquet(path)
     cond = None
     for c in cols:
         term = left[c].eqNullSafe(keys[c])
@@ -32,12 +36,6 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def semi_join_keys(df: DataFrame, keys: DataFrame, on: str, max_keys: int) -> DataFrame:
-    """Rows whose ``on`` value is among ``keys``; ``keys`` must be a result bounded by
-    ``max_keys`` rows (a top-k), which is what makes broadcasting it safe."""
-    return df.join(F.broadcast(keys.select(on).limit(max_keys)), on, "left_semi")
-
-
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Bind columns to ``schema`` by name, reordering and casting as declared."""
     return df.to(schema)

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+MOST_REPEATS = 500  # beyond about 700 the probability of no repeat is too small for a double
+
+
 def _poisson_cdf(mean: float, eps: float = 1e-17) -> list[float]:
     cdf, term, total, k = [], math.exp(-mean), 0.0, 0
     while True:
@@ -31,6 +34,8 @@ def poisson_sample(df: DataFrame, key: Sequence[str], fraction: float = 0.5, see
     """Repeat every row k ~ Poisson(fraction) times (0 drops it)."""
     if fraction < 0:
         raise ValueError("fraction must be non-negative")
+    if fraction > MOST_REPEATS:
+        raise ValueError(f"fraction must be at most {MOST_REPEATS}")
     if fraction == 0:
         return df.limit(0)
     cdf = _poisson_cdf(fraction)

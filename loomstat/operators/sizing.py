@@ -12,7 +12,6 @@ import math
 from pyspark.sql import DataFrame
 
 TARGET_PARTITION_BYTES = 128 << 20
-MAX_PARTITIONS = 100_000
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
@@ -29,4 +28,4 @@ def range_partitions(df: DataFrame) -> int:
     if size is None:
         return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(MAX_PARTITIONS, math.ceil(size / TARGET_PARTITION_BYTES)))
+    return max(cores, math.ceil(size / TARGET_PARTITION_BYTES))

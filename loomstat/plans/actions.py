@@ -15,6 +15,7 @@ is joined by broadcast, its size being fixed by the limit.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -150,20 +151,20 @@ def run_action_ingest(raw: DataFrame, out: str) -> IngestResult:
     accepted = F.col("reason").isNull()
     grouped = (tagged
                .groupBy(F.when(accepted, F.col("text")).alias("_text"),
-                        F.when(~accepted, F.col("record_id")).alias("_rid"))
-               .agg(F.min("record_id").alias("record_id"),
-                    F.first("line").alias("line"),
-                    F.first("reason").alias("reason")))
+                        F.when(~accepted, F.col("record_id")).alias("_rid"),
+                        F.when(~accepted, F.col("line")).alias("line"), "reason")
+               .agg(F.min("record_id").alias("record_id")))
     is_kept = F.col("reason").isNull()
     rows = grouped.select(
         F.col("record_id"),
         *typed_columns(F.col("_text")),
-        F.when(~is_kept, F.col("line")).alias("line"),
+        F.col("line"),
         F.col("reason"),
         F.when(is_kept, F.lit("kept")).otherwise(F.lit("rejected")).alias("status"))
     rows = rows.observe(written, F.count_if(F.col("status") == "kept").alias("kept_lines"))
     rows.write.partitionBy("status").mode("errorifexists").parquet(out)
-    s, w = seen.get, written.get
+    # Spark skips the observed steps of an empty input.
+    s, w = (Counter(), Counter()) if raw.isEmpty() else (seen.get, written.get)
     accepted_n = s["total_lines"] - s["rejected_field_count"] - s["rejected_bad_value"]
     counts = {
         "total_lines": s["total_lines"],

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.json_lines import json_members, member
 from loomstat.functions.text import SIGNED_DIGITS, matches, strip_one_cr
-from loomstat.functions.udfs import int_sum, upper_text
+from loomstat.functions.udfs import int_sum, register_upper_text
 from loomstat.operators.positional import zip_by_position
 from loomstat.session import run_dir
 from loomstat.sources.files import write_partition_lines
@@ -21,7 +21,6 @@ from loomstat.sources.quarantine import read_part, write_split
 from loomstat.sources.tables import read_table
 
 PEOPLE_COLUMNS = ["record_id", "name", "age"]
-AGE_SUM_BUCKETS = 64
 
 
 # ---------------------------------------------------------------------------------------------
@@ -91,18 +90,19 @@ def people_adults(spark: SparkSession, folder: str) -> DataFrame:
 def people_upper_names(spark: SparkSession, folder: str) -> DataFrame:
     """Upper-cased names through a registered UDF over the session view ``user``."""
     parsed_people(spark, folder).createOrReplaceTempView("user")
-    spark.udf.register("upper_text", upper_text)
+    register_upper_text(spark)
     return spark.sql("SELECT record_id, upper_text(name) AS name, age FROM `user`")
 
 
 def people_age_sum(spark: SparkSession, folder: str) -> DataFrame:
-    """Sum of ages through a registered aggregate UDF, applied per bucket then over buckets."""
+    """Sum of ages through a registered aggregate UDF, applied to runs of 65,536 rows, then over runs."""
     parsed_people(spark, folder).createOrReplaceTempView("user")
     spark.udf.register("int_sum", int_sum)
-    return spark.sql(f"""
+    return spark.sql("""
         SELECT coalesce((SELECT int_sum(part) FROM (
-                   SELECT int_sum(age) AS part FROM `user`
-                   GROUP BY pmod(xxhash64(record_id), {AGE_SUM_BUCKETS}))), 0) AS age_sum""")
+                   SELECT int_sum(age) AS part FROM (
+                       SELECT age, shiftright(monotonically_increasing_id(), 16) AS run FROM `user`)
+                   GROUP BY run)), 0) AS age_sum""")
 
 
 def people_view_query(spark: SparkSession, folder: str) -> DataFrame:

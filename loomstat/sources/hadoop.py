@@ -21,16 +21,9 @@ def save_key_values(df: DataFrame, key: str, value: str, out: str) -> int:
 
     Rows with a NULL key or value are not written; their number is returned.
     """
-    skipped = df.sparkSession.sparkContext.accumulator(0)
-
-    def complete(row) -> bool:
-        if row[0] is None or row[1] is None:
-            skipped.add(1)
-            return False
-        return True
-
-    df.select(key, value).rdd.filter(complete).map(lambda r: (r[0], r[1])).saveAsSequenceFile(out)
-    return skipped.value
+    complete = F.col(key).isNotNull() & F.col(value).isNotNull()
+    df.select(key, value).where(complete).rdd.map(tuple).saveAsSequenceFile(out)
+    return df.where(~complete).count()
 
 
 def load_key_values(spark: SparkSession, path: str) -> DataFrame:

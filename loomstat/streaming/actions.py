@@ -42,11 +42,11 @@ def _first_seen(key, frames, state):
     rows = pd.concat(list(frames), ignore_index=True)
     if rows.empty:
         return
-    rows = rows.sort_values(["ingested_at", "record_id"], kind="stable")[_FIRST_SEEN_COLUMNS]
+    rows = rows.sort_values(["arrived_us", "record_id"], kind="stable")
+    at, rows = rows["arrived_us"], rows[_FIRST_SEEN_COLUMNS]
     if key[0].startswith(_REJECT_PREFIX):
         yield rows
         return
-    at = pd.to_datetime(rows["ingested_at"], utc=True).astype("int64") // 1000
     last = state.get[0] if state.exists else None
     keep = []
     for t in at:
@@ -67,6 +67,7 @@ def deduplicated_lines(lines: DataFrame) -> DataFrame:
     key = F.when(F.col("reason").isNull(), F.col("text")).otherwise(
         F.concat(F.lit(_REJECT_PREFIX), F.pmod(F.col("record_id"), F.lit(REJECT_GROUPS)).cast("string")))
     return (tagged.withWatermark("ingested_at", WATERMARK_DELAY).withColumn("_key", key)
+            .withColumn("arrived_us", F.unix_micros("ingested_at"))  # free of the session's time zone
             .groupBy("_key")
             .applyInPandasWithState(_first_seen, _FIRST_SEEN_SCHEMA, _STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))

@@ -11,6 +11,7 @@ from loomstat.operators.aggregates import (combine_by_key, fold_concat, position
                                            sum_of_bucket_extrema, sum_of_bucket_max)
 from loomstat.operators.layout import repartition_isolating_hot_keys
 from loomstat.operators.positional import row_index, zip_by_position, zip_within_bucket
+from loomstat.operators.relational import conform, subtract_rows, union_all
 from loomstat.operators.sampling import poisson_sample
 from loomstat.operators.sequence import step_counts, steps_and_visits
 
@@ -35,21 +36,19 @@ def test_row_index_within_groups_and_descending(spark):
 
 
 def test_zip_by_position_pairs_and_fails_on_unequal(spark):
-    a = spark.createDataFrame([(1,), (3,), (5,), (4,)], "x int")
-    b = spark.createDataFrame([(30,), (50,), (70,), (60,)], "y int")
-    got = sorted(tuple(r) for r in zip_by_position(a, b, [F.col("x")], [F.col("y")]).collect())
-    assert got == [(0, 1, 30), (1, 3, 50), (2, 4, 60), (3, 5, 70)]
-    short = spark.createDataFrame([(1,)], "y int")
-    with pytest.raises(Exception):
-        zip_by_position(a, short, [F.col("x")], [F.col("y")]).collect()
+    letters = spark.createDataFrame([(c,) for c in "qdzkm"], "letter string")
+    squares = spark.range(11, 16).selectExpr("id * id as square")
+    got = zip_by_position(letters, squares, [F.col("letter")], [F.desc("square")]).collect()
+    assert sorted(map(tuple, got)) == [(0, "d", 225), (1, "k", 196), (2, "m", 169), (3, "q", 144), (4, "z", 121)]
+    with pytest.raises(ValueError):
+        zip_by_position(letters, squares.limit(3), [F.col("letter")], [F.col("square")])
 
 
 def test_zip_within_bucket_stops_at_shorter_side(spark):
-    a = spark.createDataFrame([(0, 1), (0, 3), (1, 5), (1, 4)], "b int, x int")
-    b = spark.createDataFrame([(0, 30), (1, 70), (1, 60), (1, 80)], "b int, y int")
-    got = sorted(tuple(r) for r in zip_within_bucket(a, b, "b", [F.col("x")], [F.col("y")])
-                 .select("b", "position", "x", "y").collect())
-    assert got == [(0, 0, 1, 30), (1, 0, 4, 60), (1, 1, 5, 70)]
+    left = spark.createDataFrame([(9, "u"), (9, "s"), (9, "t"), (2, "v"), (None, "n")], "b int, x string")
+    right = spark.createDataFrame([(2, 0.5), (2, 0.25), (9, 8.0), (9, 6.5), (4, 1.0)], "b int, y double")
+    got = zip_within_bucket(left, right, "b", [F.col("x")], [F.col("y")]).select("b", "position", "x", "y").collect()
+    assert sorted(map(tuple, got)) == [(2, 0, "v", 0.25), (9, 0, "s", 6.5), (9, 1, "t", 8.0)]
 
 
 def test_step_counts_across_partition_boundaries(spark):
@@ -79,14 +78,19 @@ def test_step_counts_across_partition_boundaries(spark):
 
 
 def test_bucketed_aggregates(spark):
-    words = spark.createDataFrame([("h", 0), ("h", 0), ("w", 0), ("h", 0), ("a", 1), ("h", 1), ("a", 1), ("a", 1)],
-                                  "k string, bucket int").withColumn("v", F.lit(1))
-    assert dict(combine_by_key(words, "k", "bucket", "v", 10).collect()) == {"h": 24, "w": 11, "a": 13}
-    pairs = spark.createDataFrame([("a", 3, 0), ("a", 2, 0), ("c", 4, 0), ("b", 3, 1), ("c", 6, 1), ("c", 8, 1)],
-                                  "k string, v int, bucket int")
-    assert dict(sum_of_bucket_max(pairs, "k", "bucket", "v").collect()) == {"a": 3, "b": 3, "c": 12}
-    ext = {r.k: (r.max_sum, r.min_sum) for r in sum_of_bucket_extrema(pairs, "k", "bucket", "v").collect()}
-    assert ext == {"a": (3, 2), "b": (3, 3), "c": (12, 10)}
+    rnd = random.Random(19)
+    rows = [(rnd.choice(["oak", "elm", "fir"]), rnd.randrange(3), rnd.randrange(-50, 50)) for _ in range(60)]
+    df = spark.createDataFrame(rows, "k string, bucket int, v int")
+    buckets = {}
+    for k, bucket, v in rows:
+        buckets.setdefault(k, {}).setdefault(bucket, []).append(v)
+    by_key = {k: list(b.values()) for k, b in buckets.items()}
+    assert dict(combine_by_key(df, "k", "bucket", "v", 7).collect()) == {
+        k: sum(7 + sum(vs) for vs in b) for k, b in by_key.items()}
+    at_least = {k: sum(map(max, b)) for k, b in by_key.items()}
+    assert dict(sum_of_bucket_max(df, "k", "bucket", "v").collect()) == at_least
+    got = {r.k: (r.max_sum, r.min_sum) for r in sum_of_bucket_extrema(df, "k", "bucket", "v").collect()}
+    assert got == {k: (at_least[k], sum(map(min, b))) for k, b in by_key.items()}
 
 
 def test_fold_and_positional_buckets(spark):
@@ -134,18 +138,15 @@ def test_splitting_rules(spark):
 
 
 def test_subtract_rows_keeps_duplicates_and_matches_nulls(spark):
-    from loomstat.operators.relational import subtract_rows, union_all
-    left = spark.createDataFrame([(1,), (1,), (5,), (5,), (None,)], "v int")
-    right = spark.createDataFrame([(1,), (None,)], "v int")
-    assert sorted(r.v for r in subtract_rows(left, right).collect()) == [5, 5]
-    a = spark.createDataFrame([(1,), (3,), (4,), (5,)], "v int")
-    b = spark.createDataFrame([(30,), (50,), (70,)], "v int")
-    assert union_all(a, b).count() == 7
+    left = spark.createDataFrame([("tin",), ("tin",), ("zinc",), (None,), ("lead",)], "metal string")
+    right = spark.createDataFrame([("lead",), (None,), ("gold",)], "metal string")
+    assert sorted(r.metal for r in subtract_rows(left, right).collect()) == ["tin", "tin", "zinc"]
+    both = union_all(left, right).groupBy("metal").count().collect()
+    assert {r.metal: r["count"] for r in both} == {"tin": 2, "zinc": 1, None: 2, "lead": 2, "gold": 1}
 
 
 def test_conform_binds_by_name(spark):
     from pyspark.sql import types as T
-    from loomstat.operators.relational import conform
     df = spark.createDataFrame([(30, "Ann")], "age bigint, name string")
     schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.IntegerType())])
     assert [tuple(r) for r in conform(df, schema).collect()] == [("Ann", 30)]

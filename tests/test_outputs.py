@@ -1,5 +1,6 @@
 """Side outputs: text files, per-partition files, skip counts, parallel JDBC reads, resumed streams."""
 
+import datetime
 import glob
 import os
 
@@ -109,3 +110,24 @@ def test_kafka_source_offsets_from_row_group_statistics(spark, tmp_path):
     resumed = stream_kafka.stream_kafka_checkpoint_resume(spark, str(folder))
     got = sorted((r.partition, r.offset) for r in resumed.collect())
     assert got == sorted((r[1], r[2]) for r in rows if r[0] == "test")
+
+
+def test_skipped_rows_are_counted_once(spark, tmp_path):
+    from loomstat.sources.hadoop import load_key_values, save_key_values
+
+    df = spark.range(100).selectExpr("if(id % 5 = 0, null, 'n' || id) as name", "if(id % 4 = 0, null, int(id)) as age")
+    assert save_key_values(df.repartition(3), "name", "age", str(tmp_path / "pairs")) == 40
+    assert load_key_values(spark, str(tmp_path / "pairs")).count() == 60
+
+
+def test_times_beyond_64_bits_count_as_clicks(spark, tmp_path):
+    from loomstat.plans import ads
+    from tests.tables import TEXT_LINES, write_table
+
+    lines = ["99999999999999999999 3 1 5 8", "99999999999999999999 3 1 5 8", "1700000000000 3 1 5 8", "1700000000000 3 1  8"]
+    at = [datetime.datetime(2026, 7, 1, tzinfo=datetime.timezone.utc)] * 4
+    write_table(str(tmp_path), "lines", {"line_id": range(4), "arrived_at": at, "source": ["log"] * 4, "value": lines}, TEXT_LINES)
+    spark.read.parquet(str(tmp_path / "lines.parquet")).selectExpr("line_id as record_id", "value as line") \
+        .write.parquet(str(tmp_path / "ad_log.parquet"))
+    assert [tuple(r) for r in ads.province_top_ads(spark, str(tmp_path)).collect()] == [("3", 1, "8", 2)]
+    assert ads.ingest_ad_log(spark, str(tmp_path)).count() == 1
