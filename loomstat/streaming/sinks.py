@@ -59,12 +59,11 @@ def _input_bytes(spark: SparkSession, path: str) -> int:
 
 
 def state_partitions(spark: SparkSession, input_path: str) -> int:
-    """Shuffle/state partitions for a new stateful query: enough for the input's size, at least
-    the cores, at most the session's setting."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Shuffle/state partitions for a new stateful query: enough for the input's size, and at
+    least the cores."""
     cores = spark.sparkContext.defaultParallelism
     wanted = -(-_input_bytes(spark, input_path) // STATE_PARTITION_BYTES)
-    return max(1, min(configured, max(cores, wanted)))
+    return max(cores, wanted)
 
 
 def run_until_caught_up(writer, checkpoint: str, input_path: str | None = None) -> None:

@@ -35,6 +35,16 @@ def _arrow_dataset(path: str):
     return ds.dataset(local_path(path), format="parquet")
 
 
+PART_BYTES = 64 << 20
+
+
+def _matching_batches(path: str, condition, columns: list[str] | None = None):
+    """Rows that meet a condition, a bounded record batch at a time, in the order of the files."""
+    scan = _arrow_dataset(path).scanner(filter=condition, columns=columns, batch_size=1 << 14,
+                                        batch_readahead=2, fragment_readahead=1)
+    return (batch for batch in scan.to_batches() if batch.num_rows)
+
+
 _FOOTERS: dict = {}
 
 
@@ -76,6 +86,12 @@ def _column_stats(path: str, column: str):
     return lo, hi
 
 
+def _stored_bytes(path: str) -> int:
+    """Uncompressed size of a table, from its footers."""
+    footers = (_footer(fragment.path) for fragment in _arrow_dataset(path).get_fragments())
+    return sum(md.row_group(g).total_byte_size for md in footers for g in range(md.num_row_groups))
+
+
 class _OrderedTableReader(DataSourceStreamReader):
     def __init__(self, options):
         self.path = options["path"]
@@ -99,16 +115,14 @@ class _OrderedTableReader(DataSourceStreamReader):
         lo, hi = int(start["key"]), int(end["key"])
         if hi <= lo:
             return []
-        n = max(1, min(self.parts, hi - lo))
+        n = max(1, min(max(self.parts, -(-_stored_bytes(self.path) // PART_BYTES)), hi - lo))
         cuts = [lo + (hi - lo) * i // n for i in range(n + 1)]
         return [_Range(cuts[i], cuts[i + 1]) for i in range(n) if cuts[i + 1] > cuts[i]]
 
     def read(self, partition):
         import pyarrow.dataset as ds
         key = ds.field(self.key)
-        table = _arrow_dataset(self.path).to_table(filter=(key > partition.lo) & (key <= partition.hi))
-        table = table.sort_by(self.key)
-        yield from table.to_batches()
+        yield from _matching_batches(self.path, (key > partition.lo) & (key <= partition.hi))
 
     def commit(self, end):
         pass
@@ -176,9 +190,7 @@ class _KafkaTableReader(DataSourceStreamReader):
         import pyarrow.dataset as ds
         f = ((ds.field("topic") == self.topic) & (ds.field("partition") == partition.part)
              & (ds.field("offset") >= partition.lo) & (ds.field("offset") < partition.hi))
-        table = _arrow_dataset(self.path).to_table(
-            columns=["topic", "partition", "offset", "key", "value", "timestamp"], filter=f).sort_by("offset")
-        yield from table.to_batches()
+        yield from _matching_batches(self.path, f, ["topic", "partition", "offset", "key", "value", "timestamp"])
 
     def commit(self, end):
         pass
