@@ -13,6 +13,8 @@ batch in per-batch totals tables next to the checkpoint, so a restart continues
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,8 @@ from pyspark.sql.types import IntegerType
 from loomstat.plans.actions import ACTION_COLUMNS, category_counts, rank_categories, tag_action_lines, typed_columns
 from loomstat.session import run_dir
 from loomstat.sources.tables import table_path
-from loomstat.streaming.sinks import batch_folder, run_until_caught_up, written_batches
-from loomstat.streaming.sources import midpoint_key, ordered_table_stream
+from loomstat.streaming.replay import replay
+from loomstat.streaming.sinks import batch_folder, written_batches
 
 REPEAT_WINDOW_US = 3 * 24 * 3600 * 1_000_000
 WATERMARK_DELAY = "1 hour"
@@ -79,13 +81,10 @@ def _typed_or_rejected(batch: DataFrame) -> DataFrame:
                         "reason", F.when(kept, F.lit("kept")).otherwise(F.lit("rejected")).alias("status"))
 
 
-def _log_stream(spark: SparkSession, folder: str, until: int | None) -> DataFrame:
-    return ordered_table_stream(spark, table_path(folder, "action_log"), "record_id", until=until)
-
-
-def _two_runs(spark: SparkSession, folder: str) -> list:
-    half = midpoint_key(table_path(folder, "action_log"), "record_id")
-    return [half, None] if half is not None else [None]
+def _replay_log(spark: SparkSession, folder: str, base: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Pass the log through the repeat rule in order of arrival, with a restart halfway."""
+    log = spark.read.parquet(table_path(folder, "action_log")).select("record_id", "ingested_at", "line")
+    replay(log, "ingested_at", base, lambda lines: deduplicated_lines(lines).writeStream.foreachBatch(write), restart=True)
 
 
 def stream_action_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,10 +96,7 @@ def stream_action_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
         (_typed_or_rejected(batch).write.partitionBy("status").mode("overwrite")
          .parquet(batch_folder(out, batch_id)))
 
-    for until in _two_runs(spark, folder):
-        lines = deduplicated_lines(_log_stream(spark, folder, until))
-        run_until_caught_up(lines.writeStream.foreachBatch(write), f"{base}/checkpoint",
-                            table_path(folder, "action_log"))
+    _replay_log(spark, folder, base, write)
     empty = _typed_or_rejected(spark.createDataFrame([], _FIRST_SEEN_SCHEMA))
     if not written_batches(spark, out):
         return empty.select(*ACTION_COLUMNS)
@@ -126,10 +122,7 @@ def stream_category_top10(spark: SparkSession, folder: str) -> DataFrame:
         ranked = rank_categories(spark.read.schema(schema).parquet(batch_folder(totals_dir, batch_id)))
         ranked.write.mode("overwrite").parquet(batch_folder(top_dir, batch_id))
 
-    for until in _two_runs(spark, folder):
-        lines = deduplicated_lines(_log_stream(spark, folder, until))
-        run_until_caught_up(lines.writeStream.foreachBatch(update), f"{base}/checkpoint",
-                            table_path(folder, "action_log"))
+    _replay_log(spark, folder, base, update)
     ids = written_batches(spark, top_dir)
     if not ids:
         return spark.createDataFrame([], schema)

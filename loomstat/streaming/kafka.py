@@ -1,9 +1,8 @@
-"""Kafka-topic streams: decoded messages, restart from saved offsets, word counts per batch.
+"""Kafka messages that landed in files: decoded, copied across a restart, and counted per batch.
 
-Keys and values are decoded as UTF-8 with U+FFFD for ill-formed bytes; a NULL key stays NULL.
-Offsets are per Kafka partition and live in the query checkpoint, so a restarted job resumes
-after the last committed batch.  ``kafka_stream`` in ``loomstat.streaming.sources`` reads a
-live cluster with the same downstream code.
+Keys and values are decoded as UTF-8 with U+FFFD for ill-formed bytes; a NULL key stays NULL.  The rows have the
+columns of Spark's Kafka source, so ``kafka_stream`` in ``loomstat.streaming.sources`` feeds the same code from a
+live cluster.
 """
 
 from __future__ import annotations
@@ -11,32 +10,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.functions.text import space_tokens, utf8_text
+from loomstat.functions.text import utf8_text
 from loomstat.session import run_dir
 from loomstat.sources.tables import table_path
-from loomstat.streaming.sinks import read_all_batches, read_latest_per_key, run_until_caught_up, write_batches
-from loomstat.streaming.sources import kafka_midpoints, kafka_table_stream
-from loomstat.streaming.words import WATERMARK_DELAY
+from loomstat.streaming.replay import replay
+from loomstat.streaming.sinks import read_all_batches, write_batches
+from loomstat.streaming.words import added_counts, words_per_batch
 
 TOPIC = "test"
 MESSAGE_SCHEMA = ("topic string, partition int, offset bigint, key string, value string, "
                   "timestamp timestamp")
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    return messages.select("topic", "partition", "offset", utf8_text(F.col("key")).alias("key"),
-                           utf8_text(F.col("value")).alias("value"), "timestamp")
+def decode_messages(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
+    """The messages of one topic, as text."""
+    return messages.where(F.col("topic") == topic).select(
+        "topic", "partition", "offset", utf8_text(F.col("key")).alias("key"),
+        utf8_text(F.col("value")).alias("value"), "timestamp")
 
 
-def _topic(spark: SparkSession, folder: str, until: dict | None = None) -> DataFrame:
-    return kafka_table_stream(spark, table_path(folder, "kafka_records"), TOPIC, until)
+def landed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "kafka_records"))
 
 
 def stream_kafka_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded messages of the topic; the first 10 of each micro-batch are printed."""
+    """Decoded messages of the topic; the first 10 of each trigger are printed."""
     base = run_dir(spark, "kafka_decode")
-    run_until_caught_up(decode_messages(_topic(spark, folder)).writeStream
-                        .foreachBatch(write_batches(f"{base}/out", preview=10)), f"{base}/checkpoint")
+    write = write_batches(f"{base}/out", preview=10)
+    replay(landed_messages(spark, folder), "timestamp", base,
+           lambda messages: decode_messages(messages).writeStream.foreachBatch(write))
     return read_all_batches(spark, f"{base}/out", MESSAGE_SCHEMA)
 
 
@@ -44,22 +46,15 @@ def stream_kafka_checkpoint_resume(spark: SparkSession, folder: str) -> DataFram
     """Decoded messages copied to a folder by a file sink; the job stops halfway and restarts
     from its checkpoint, and every message is written exactly once across both runs."""
     base = run_dir(spark, "kafka_resume")
-    half = kafka_midpoints(table_path(folder, "kafka_records"), TOPIC)
-    for until in (half, None):
-        writer = decode_messages(_topic(spark, folder, until)).writeStream.format("parquet") \
-            .option("path", f"{base}/out")
-        run_until_caught_up(writer, f"{base}/checkpoint")
+    replay(landed_messages(spark, folder), "timestamp", base, lambda messages: decode_messages(messages).writeStream
+           .format("parquet").option("path", f"{base}/out"), restart=True)
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{base}/out")
 
 
 def stream_kafka_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Space-separated token counts per 5-second batch of message time."""
-    decoded = decode_messages(_topic(spark, folder)).withWatermark("timestamp", WATERMARK_DELAY)
-    counts = (decoded.select(F.window("timestamp", "5 seconds").start.alias("batch_start"),
-                             F.explode(space_tokens(F.col("value"))).alias("word"))
-              .groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count")))
     base = run_dir(spark, "kafka_word_count")
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(write_batches(f"{base}/out")),
-                        f"{base}/checkpoint", table_path(folder, "kafka_records"))
-    return read_latest_per_key(spark, f"{base}/out", "batch_start timestamp, word string, count bigint",
-                               ["batch_start", "word"])
+    write = write_batches(f"{base}/out", words_per_batch("5 seconds", "timestamp"))
+    replay(landed_messages(spark, folder), "timestamp", base,
+           lambda messages: decode_messages(messages).writeStream.foreachBatch(write))
+    return added_counts(spark, f"{base}/out")

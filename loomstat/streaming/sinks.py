@@ -108,12 +108,15 @@ def read_latest_batch(spark: SparkSession, out: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(batch_folder(out, ids[-1]))
 
 
-def read_latest_per_key(spark: SparkSession, out: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """For each key, its row from the latest batch that updated it (update-mode results)."""
+def read_latest_per_key(spark: SparkSession, out: str, schema: str, keys: Sequence[str],
+                        before: int | None = None) -> DataFrame:
+    """For each key, its row from the latest batch (``before`` the given one) that updated it (update-mode results)."""
     ids = written_batches(spark, out)
     if not ids:
         return _empty(spark, schema)
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     df = spark.read.schema(schema + ", batch_id int").parquet(out)
+    if before is not None:
+        df = df.where(F.col("batch_id") < before)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*cols)

@@ -1,247 +1,97 @@
-"""Replayable streaming sources over stored tables, written as Python data sources.
+"""A streaming source that tracks its position by a growing key, and connectors to live services.
 
-``ordered_table`` streams a Parquet table in the order of a key column that grows with
-arrival (a line id, a record id).  Its offset is the last key delivered, so a restarted query
-resumes exactly after the last committed batch; each micro-batch's key range is split into
-several input partitions that executors read in parallel with a pushed-down range filter.
-
-``kafka_table`` serves a table shaped like a Kafka topic (topic, partition, offset, key,
-value, timestamp) with per-partition offsets, as the Kafka source does; each Kafka partition
-is one input partition of a micro-batch.
-
-Both accept ``until`` (a key or offset bound) to expose only the part of the table that has
-"arrived", which is how a stop-and-restart is replayed.  Latest offsets come from Parquet
-row-group statistics (``ordered_table``) or from the offset column of the subscribed topic
-(``kafka_table``, standing in for the broker's metadata request).
+``ordered_table`` streams a Parquet table in the order of a key column that grows with arrival, such as a line
+id.  Its offset is the last key delivered, so a restarted query goes on after the last committed batch.  Each
+batch's key range is cut into input partitions that executors read with a pushed-down filter, one record batch at
+a time.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.dataset as ds
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from loomstat.session import local_path
 
-
-class _Range(InputPartition):
-    def __init__(self, lo, hi, part=None):
-        self.lo, self.hi, self.part = lo, hi, part
-
-
-def _arrow_dataset(path: str):
-    import pyarrow.dataset as ds
-    return ds.dataset(local_path(path), format="parquet")
-
-
 PART_BYTES = 64 << 20
 
 
-def _matching_batches(path: str, condition, columns: list[str] | None = None):
-    """Rows that meet a condition, a bounded record batch at a time, in the order of the files."""
-    scan = _arrow_dataset(path).scanner(filter=condition, columns=columns, batch_size=1 << 14,
-                                        batch_readahead=2, fragment_readahead=1)
-    return (batch for batch in scan.to_batches() if batch.num_rows)
-
-
-_FOOTERS: dict = {}
-
-
-def _footer(file_path: str):
-    """Parquet footer of a file, cached by path, size and modification time."""
-    import os
+class KeyRange(InputPartition):
+    """Keys above ``low``, up to ``high``."""
 
-    import pyarrow.parquet as pq
-    st = os.stat(file_path) if os.path.exists(file_path) else None
-    key = (file_path, st.st_size if st else None, st.st_mtime_ns if st else None)
-    if key not in _FOOTERS:
-        _FOOTERS[key] = pq.ParquetFile(file_path).metadata
-    return _FOOTERS[key]
+    def __init__(self, low: int, high: int):
+        self.low, self.high = low, high
 
 
-def _group_stats(md, g: int, column: str):
-    idx = md.schema.to_arrow_schema().get_field_index(column)
-    st = md.row_group(g).column(idx).statistics
-    if st is None or not st.has_min_max:
-        return None
-    return st.min, st.max
+def key_range(path: str, key: str) -> tuple[int, int] | None:
+    """Smallest and largest key of a table, from file footers where they hold it."""
+    ends = []
+    for fragment in ds.dataset(local_path(path), format="parquet").get_fragments():
+        for group in fragment.row_groups:
+            known = (group.statistics or {}).get(key)
+            if known is None:
+                column = fragment.subset(row_group_ids=[group.id]).to_table(columns=[key])[key]
+                known = pc.min_max(column).as_py()
+            ends += [end for end in (known["min"], known["max"]) if end is not None]
+    return (min(ends), max(ends)) if ends else None
 
 
-def _column_stats(path: str, column: str):
-    """Smallest and largest value of ``column`` over all files, from footers where possible."""
-    import pyarrow.compute as pc
-    lo = hi = None
-    for frag in _arrow_dataset(path).get_fragments():
-        md = _footer(frag.path)
-        for g in range(md.num_row_groups):
-            mm = _group_stats(md, g, column)
-            if mm is None:
-                t = frag.subset(row_group_ids=[g]).to_table(columns=[column])
-                r = pc.min_max(t.column(column))
-                mm = (r["min"].as_py(), r["max"].as_py())
-            if mm[0] is not None:
-                lo = mm[0] if lo is None else min(lo, mm[0])
-                hi = mm[1] if hi is None else max(hi, mm[1])
-    return lo, hi
+class OrderedTableReader(DataSourceStreamReader):
+    def __init__(self, options: dict):
+        self.path, self.key = options["path"], options["key"]
+        self.until = int(options["until"]) if "until" in options else None
 
+    def initialOffset(self) -> dict:
+        ends = key_range(self.path, self.key)
+        return {"key": ends[0] - 1 if ends else -1}
 
-def _stored_bytes(path: str) -> int:
-    """Uncompressed size of a table, from its footers."""
-    footers = (_footer(fragment.path) for fragment in _arrow_dataset(path).get_fragments())
-    return sum(md.row_group(g).total_byte_size for md in footers for g in range(md.num_row_groups))
-
-
-class _OrderedTableReader(DataSourceStreamReader):
-    def __init__(self, options):
-        self.path = options["path"]
-        self.key = options["key"]
-        self.parts = int(options.get("parts", "4"))
-        self.until = int(options["until"]) if options.get("until") else None
-
-    def initialOffset(self):
-        lo, _ = _column_stats(self.path, self.key)
-        return {"key": (lo - 1) if lo is not None else -1}
-
-    def latestOffset(self):
-        lo, hi = _column_stats(self.path, self.key)
-        if hi is None:
+    def latestOffset(self) -> dict:
+        ends = key_range(self.path, self.key)
+        if not ends:
             return {"key": -1}
-        if self.until is not None:
-            hi = min(hi, self.until)
-        return {"key": hi}
+        return {"key": ends[1] if self.until is None else min(ends[1], self.until)}
 
-    def partitions(self, start, end):
-        lo, hi = int(start["key"]), int(end["key"])
-        if hi <= lo:
+    def partitions(self, start: dict, end: dict) -> list[KeyRange]:
+        low, high = start["key"], end["key"]
+        if high <= low:
             return []
-        n = max(1, min(max(self.parts, -(-_stored_bytes(self.path) // PART_BYTES)), hi - lo))
-        cuts = [lo + (hi - lo) * i // n for i in range(n + 1)]
-        return [_Range(cuts[i], cuts[i + 1]) for i in range(n) if cuts[i + 1] > cuts[i]]
+        groups = (group for fragment in ds.dataset(local_path(self.path), format="parquet").get_fragments()
+                  for group in fragment.row_groups)
+        parts = min(high - low, max(4, -(-sum(group.total_byte_size for group in groups) // PART_BYTES)))
+        cuts = [low + (high - low) * i // parts for i in range(parts + 1)]
+        return [KeyRange(*ends) for ends in zip(cuts, cuts[1:])]
 
-    def read(self, partition):
-        import pyarrow.dataset as ds
+    def read(self, partition: KeyRange) -> Iterator[pa.RecordBatch]:
         key = ds.field(self.key)
-        yield from _matching_batches(self.path, (key > partition.lo) & (key <= partition.hi))
-
-    def commit(self, end):
-        pass
+        scan = ds.dataset(local_path(self.path), format="parquet").scanner(
+            filter=(key > partition.low) & (key <= partition.high), batch_size=1 << 14, batch_readahead=2,
+            fragment_readahead=1)
+        return (batch for batch in scan.to_batches() if batch.num_rows)
 
 
 class OrderedTableSource(DataSource):
     @classmethod
-    def name(cls):
+    def name(cls) -> str:
         return "ordered_table"
 
-    def schema(self):
+    def schema(self) -> str:
         return self.options["schema"]
 
-    def streamReader(self, schema):
-        return _OrderedTableReader(self.options)
-
-
-class _KafkaTableReader(DataSourceStreamReader):
-    def __init__(self, options):
-        self.path = options["path"]
-        self.topic = options["subscribe"]
-        self.until = json.loads(options["until"]) if options.get("until") else None
-
-    def _ends(self):
-        """Next offset per partition of the topic (the broker's latest offsets).
-
-        Row groups holding one topic and one partition answer from their statistics; only
-        mixed row groups are read.
-        """
-        import pyarrow.dataset as ds
-        ends: dict = {}
-        for frag in _arrow_dataset(self.path).get_fragments():
-            md = _footer(frag.path)
-            for g in range(md.num_row_groups):
-                topic, part, off = (_group_stats(md, g, c) for c in ("topic", "partition", "offset"))
-                if topic and part and off and topic[0] == topic[1] and part[0] == part[1]:
-                    if topic[0] == self.topic:
-                        key = str(part[0])
-                        ends[key] = max(ends.get(key, 0), int(off[1]) + 1)
-                    continue
-                t = frag.subset(row_group_ids=[g]).to_table(
-                    columns=["partition", "offset"], filter=ds.field("topic") == self.topic)
-                agg = t.group_by("partition").aggregate([("offset", "max")])
-                for p, o in zip(agg.column("partition").to_pylist(), agg.column("offset_max").to_pylist()):
-                    ends[str(p)] = max(ends.get(str(p), 0), int(o) + 1)
-        if self.until is not None:
-            ends = {p: min(o, int(self.until.get(p, o))) for p, o in ends.items()}
-        return ends
-
-    def initialOffset(self):
-        return {p: 0 for p in self._ends()}
+    def streamReader(self, schema) -> OrderedTableReader:
+        return OrderedTableReader(self.options)
 
-    def latestOffset(self):
-        return self._ends()
 
-    def partitions(self, start, end):
-        out = []
-        for p, hi in sorted(end.items()):
-            lo = int(start.get(p, 0))
-            if int(hi) > lo:
-                out.append(_Range(lo, int(hi), int(p)))
-        return out
-
-    def read(self, partition):
-        import pyarrow.dataset as ds
-        f = ((ds.field("topic") == self.topic) & (ds.field("partition") == partition.part)
-             & (ds.field("offset") >= partition.lo) & (ds.field("offset") < partition.hi))
-        yield from _matching_batches(self.path, f, ["topic", "partition", "offset", "key", "value", "timestamp"])
-
-    def commit(self, end):
-        pass
-
-
-KAFKA_SCHEMA = ("topic string, partition int, offset bigint, key binary, value binary, "
-                "timestamp timestamp")
-
-
-class KafkaTableSource(DataSource):
-    @classmethod
-    def name(cls):
-        return "kafka_table"
-
-    def schema(self):
-        return KAFKA_SCHEMA
-
-    def streamReader(self, schema):
-        return _KafkaTableReader(self.options)
-
-
-_REGISTERED: set = set()
-
-
-def _register(spark: SparkSession) -> None:
-    key = id(spark._jsparkSession)
-    if key not in _REGISTERED:
-        spark.dataSource.register(OrderedTableSource)
-        spark.dataSource.register(KafkaTableSource)
-        _REGISTERED.add(key)
-
-
-def ordered_table_stream(spark: SparkSession, path: str, key: str, parts: int = 4,
-                         until: int | None = None) -> DataFrame:
-    """Stream the Parquet table at ``path`` in order of ``key``."""
-    _register(spark)
+def ordered_table_stream(spark: SparkSession, path: str, key: str, until: int | None = None) -> DataFrame:
+    """Stream the Parquet table at ``path`` in order of ``key``, up to the key ``until`` if given."""
+    spark.dataSource.register(OrderedTableSource)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
-    reader = (spark.readStream.format("ordered_table").option("path", path).option("key", key)
-              .option("parts", str(parts)).option("schema", schema))
-    if until is not None:
-        reader = reader.option("until", str(until))
-    return reader.load()
-
-
-def kafka_table_stream(spark: SparkSession, path: str, topic: str, until: dict | None = None) -> DataFrame:
-    """Stream the messages of ``topic`` from a Kafka-shaped table, partition by partition."""
-    _register(spark)
-    reader = spark.readStream.format("kafka_table").option("path", path).option("subscribe", topic)
-    if until is not None:
-        reader = reader.option("until", json.dumps({str(k): v for k, v in until.items()}))
-    return reader.load()
+    reader = spark.readStream.format("ordered_table").options(path=path, key=key, schema=schema)
+    return (reader if until is None else reader.option("until", str(until))).load()
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
@@ -253,15 +103,3 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> Dat
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a TCP socket (not replayable; for interactive use only)."""
     return spark.readStream.format("socket").option("host", host).option("port", port).load()
-
-
-def midpoint_key(path: str, key: str) -> int | None:
-    """The middle of the key range (from row-group statistics), for replaying a restart."""
-    lo, hi = _column_stats(path, key)
-    return None if lo is None else (lo + hi) // 2
-
-
-def kafka_midpoints(path: str, topic: str) -> dict:
-    """Half of each partition's offsets of ``topic``, for replaying a restart."""
-    ends = _KafkaTableReader({"path": path, "subscribe": topic})._ends()
-    return {p: o // 2 for p, o in ends.items()}

@@ -1,14 +1,15 @@
 """Word counts over streamed text lines: per arrival batch, running, sliding and hopping.
 
-Lines are stamped with their arrival time; a "5-second batch" is the tumbling window of
-arrival time aligned to the epoch, so the answer does not depend on how micro-batches happen
-to be cut.  Windowed counts run in update mode behind a watermark, which bounds the state to
-windows that can still change; each micro-batch's updates go to their own folder and the
-result is each key's latest row.
+Lines are stamped with their arrival time; a "5-second batch" is the tumbling window of arrival time aligned to
+the epoch, so the answer does not depend on how triggers cut the stream.  Counts that belong to one batch are made
+from each trigger's rows alone and added up, without state.  Sliding and hopping windows are kept up to date in
+state behind a watermark, which drops windows that can no longer change.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,135 +17,126 @@ from loomstat.functions.text import space_tokens
 from loomstat.plans.words import count_tokens
 from loomstat.session import run_dir
 from loomstat.sources.tables import table_path
-from loomstat.streaming.sinks import (read_all_batches, read_latest_batch, read_latest_per_key,
-                                      run_until_caught_up, write_batches)
-from loomstat.streaming.sources import midpoint_key, ordered_table_stream
+from loomstat.streaming.replay import replay
+from loomstat.streaming.sinks import (read_all_batches, read_latest_batch, read_latest_per_key, run_until_caught_up,
+                                      write_batches)
+from loomstat.streaming.sources import key_range, ordered_table_stream
 
 WATERMARK_DELAY = "1 minute"
 BATCH_COUNT_SCHEMA = "batch_start timestamp, word string, count bigint"
 WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, count bigint"
+RECEIVER_RUNS = 3
 
 
-def text_stream(spark: SparkSession, folder: str, source: str, until: int | None = None) -> DataFrame:
-    lines = ordered_table_stream(spark, table_path(folder, "text_lines"), "line_id", until=until)
-    return lines.where(F.col("source") == source)
-
-
-def windowed_word_counts(lines: DataFrame, length: str, slide: str | None = None,
-                         start: str | None = None, time_col: str = "arrived_at",
-                         text_col: str = "value") -> DataFrame:
-    """Counts per (window, token) of space-separated tokens, behind a watermark."""
-    w = F.window(time_col, length, slide, start) if slide else F.window(time_col, length)
-    tokens = lines.withWatermark(time_col, WATERMARK_DELAY).select(
-        w.alias("w"), F.explode(space_tokens(F.col(text_col))).alias("word"))
-    return tokens.groupBy("w", "word").agg(F.count(F.lit(1)).alias("count"))
-
-
-def _run_update(spark: SparkSession, counts: DataFrame, name: str, folder: str, preview: int = 0,
-                checkpoint: str | None = None, out: str | None = None) -> tuple[str, str]:
-    base = run_dir(spark, name)
-    out = out or f"{base}/out"
-    checkpoint = checkpoint or f"{base}/checkpoint"
-    run_until_caught_up(counts.writeStream.outputMode("update")
-                        .foreachBatch(write_batches(out, preview=preview)), checkpoint,
-                        table_path(folder, "text_lines"))
-    return out, checkpoint
+def socket_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "text_lines")).where("source = 'socket'")
 
 
-def _batch_counts(counts: DataFrame) -> DataFrame:
-    return counts.select(F.col("w.start").alias("batch_start"), "word", "count")
+def words_per_batch(length: str, time: str = "arrived_at", text: str = "value") -> Callable[[DataFrame, int], DataFrame]:
+    """A transformation that counts one trigger's tokens per batch of ``length``, as it would those of any table."""
+    def count(rows: DataFrame, _: int) -> DataFrame:
+        stamped = rows.select(F.window(time, length).start.alias("batch_start"), text)
+        return count_tokens(stamped, space_tokens(F.col(text)), ("batch_start",))
+    return count
 
 
-def _window_counts(counts: DataFrame) -> DataFrame:
-    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "word", "count")
+def added_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Counts per batch and word; those of a batch that two triggers share add up."""
+    parts = read_all_batches(spark, out, BATCH_COUNT_SCHEMA)
+    return parts.groupBy("batch_start", "word").agg(F.sum("count").alias("count"))
 
 
 def stream_socket_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Token counts of each 5-second arrival batch, no carry-over; prints 10 rows per batch."""
-    counts = _batch_counts(windowed_word_counts(text_stream(spark, folder, "socket"), "5 seconds"))
-    out, _ = _run_update(spark, counts, "socket_word_count", folder, preview=10)
-    return read_latest_per_key(spark, out, BATCH_COUNT_SCHEMA, ["batch_start", "word"])
+    """Token counts of each 5-second arrival batch, no carry-over; prints 10 rows in each trigger."""
+    base = run_dir(spark, "socket_word_count")
+    write = write_batches(f"{base}/out", words_per_batch("5 seconds"), preview=10)
+    replay(socket_lines(spark, folder), "line_id", base, lambda lines: lines.writeStream.foreachBatch(write))
+    return added_counts(spark, f"{base}/out")
 
 
 def stream_receiver_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines from the user-written offset-tracking source; the job is stopped halfway and
-    restarted from its checkpoint, and the result equals an uninterrupted run."""
-    path = table_path(folder, "text_lines")
-    half = midpoint_key(path, "line_id")
-    base = run_dir(spark, "receiver_word_count")
-    out, checkpoint = f"{base}/out", f"{base}/checkpoint"
-    for until in ([half, None] if half is not None else [None]):
-        counts = _batch_counts(windowed_word_counts(text_stream(spark, folder, "receiver", until), "5 seconds"))
-        _run_update(spark, counts, "receiver_word_count", folder, preview=100, checkpoint=checkpoint, out=out)
-    return read_latest_per_key(spark, out, BATCH_COUNT_SCHEMA, ["batch_start", "word"])
+    """Lines from the offset-tracking source, counted per 5-second batch; prints up to 100 rows in each trigger.
 
+    The query stops several times on the way and resumes after the last committed line.
+    """
+    path, base = table_path(folder, "text_lines"), run_dir(spark, "receiver_word_count")
+    low, high = key_range(path, "line_id") or (0, 0)
+    write = write_batches(f"{base}/out", words_per_batch("5 seconds"), preview=100)
+    for run in range(1, RECEIVER_RUNS + 1):
+        lines = ordered_table_stream(spark, path, "line_id", until=low + (high - low) * run // RECEIVER_RUNS)
+        run_until_caught_up(lines.where("source = 'receiver'").writeStream.foreachBatch(write), f"{base}/checkpoint")
+    return added_counts(spark, f"{base}/out")
 
-def stream_transform_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Each micro-batch transformed as an ordinary table by the batch word count."""
-    def transform(batch: DataFrame, _: int) -> DataFrame:
-        stamped = batch.select(F.window("arrived_at", "3 seconds").start.alias("batch_start"), "value")
-        return count_tokens(stamped, space_tokens(F.col("value")), ("batch_start",))
 
+def stream_transform_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trigger's rows transformed as an ordinary table by the batch word count, per 3 seconds."""
     base = run_dir(spark, "transform_word_count")
-    lines = text_stream(spark, folder, "socket")
-    run_until_caught_up(lines.writeStream.foreachBatch(write_batches(f"{base}/out", transform)),
-                        f"{base}/checkpoint")
-    parts = read_all_batches(spark, f"{base}/out", BATCH_COUNT_SCHEMA)
-    # A 3-second batch cut across two micro-batches is counted in both; the parts add up.
-    return parts.groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
+    write = write_batches(f"{base}/out", words_per_batch("3 seconds"))
+    replay(socket_lines(spark, folder), "line_id", base, lambda lines: lines.writeStream.foreachBatch(write))
+    return added_counts(spark, f"{base}/out")
 
 
 def stream_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Cumulative count per token over all lines so far; every word is emitted each batch."""
-    tokens = text_stream(spark, folder, "socket").select(F.explode(space_tokens(F.col("value"))).alias("word"))
-    totals = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    """Cumulative count per token over all lines so far; every word is emitted in each trigger."""
     base = run_dir(spark, "running_word_count")
-    run_until_caught_up(totals.writeStream.outputMode("complete").foreachBatch(write_batches(f"{base}/out")),
-                        f"{base}/checkpoint", table_path(folder, "text_lines"))
+
+    def totals(lines: DataFrame):
+        tokens = lines.select(F.explode(space_tokens(F.col("value"))).alias("word"))
+        counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        return counts.writeStream.outputMode("complete").foreachBatch(write_batches(f"{base}/out"))
+
+    replay(socket_lines(spark, folder), "line_id", base, totals)
     return read_latest_batch(spark, f"{base}/out", "word string, count bigint")
 
 
-def stream_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """9-second windows ending on every multiple of 3 seconds."""
-    counts = _window_counts(windowed_word_counts(text_stream(spark, folder, "socket"), "9 seconds", "3 seconds"))
-    out, _ = _run_update(spark, counts, "sliding_word_count", folder, preview=10)
-    return read_latest_per_key(spark, out, WINDOW_COUNT_SCHEMA, ["window_end", "word"])
+def windowed_word_counts(lines: DataFrame, slide: str, start: str = "0 seconds") -> DataFrame:
+    """Counts per 9-second window and space-separated token, behind a watermark."""
+    window = F.window("arrived_at", "9 seconds", slide, start)
+    tokens = lines.withWatermark("arrived_at", WATERMARK_DELAY).select(
+        window.alias("w"), F.explode(space_tokens(F.col("value"))).alias("word"))
+    return tokens.groupBy("w", "word").agg(F.count(F.lit(1)).alias("count")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
 
-def hopping_counts(spark: SparkSession, folder: str) -> DataFrame:
+def hopping_counts(lines: DataFrame) -> DataFrame:
     """9-second windows ending on multiples of 6 seconds: windows start 3 s past a slide."""
-    return _window_counts(windowed_word_counts(text_stream(spark, folder, "socket"),
-                                               "9 seconds", "6 seconds", "3 seconds"))
+    return windowed_word_counts(lines, "6 seconds", "3 seconds")
+
+
+def updated_windows(spark: SparkSession, folder: str, name: str, counts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each window's last count, from triggers that write the windows they changed."""
+    base = run_dir(spark, name)
+    replay(socket_lines(spark, folder), "line_id", base, lambda lines: counts(lines).writeStream.outputMode("update")
+           .foreachBatch(write_batches(f"{base}/out")))
+    return read_latest_per_key(spark, f"{base}/out", WINDOW_COUNT_SCHEMA, ["window_end", "word"])
+
+
+def stream_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """9-second windows ending on every multiple of 3 seconds."""
+    return updated_windows(spark, folder, "sliding_word_count", lambda lines: windowed_word_counts(lines, "3 seconds"))
 
 
 def stream_hopping_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    out, _ = _run_update(spark, hopping_counts(spark, folder), "hopping_word_count", folder)
-    return read_latest_per_key(spark, out, WINDOW_COUNT_SCHEMA, ["window_end", "word"])
+    return updated_windows(spark, folder, "hopping_word_count", hopping_counts)
 
 
 def stream_window_positive_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Incrementally maintained hopping-window totals; words with a total <= 0 are dropped.
-
-    The watermark lets the state store drop windows that can no longer change.
-    """
-    counts = hopping_counts(spark, folder).where(F.col("count") > 0)
-    out, _ = _run_update(spark, counts, "window_positive_counts", folder)
-    return read_latest_per_key(spark, out, WINDOW_COUNT_SCHEMA, ["window_end", "word"]).where(F.col("count") > 0)
+    """Incrementally maintained hopping-window totals; words with a total <= 0 are dropped."""
+    return updated_windows(spark, folder, "window_positive_counts", lambda lines: hopping_counts(lines).where("count > 0"))
 
 
 def stream_preview_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The first n lines (smallest line_id) of each 5-second arrival batch."""
-    def first_rows(batch: DataFrame, _: int) -> DataFrame:
-        stamped = batch.select(F.window("arrived_at", "5 seconds").start.alias("batch_start"), "line_id", "value")
-        w = Window.partitionBy("batch_start").orderBy("line_id")
-        return stamped.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
+    first = Window.partitionBy("batch_start").orderBy("line_id")
+
+    def first_rows(lines: DataFrame, _: int = 0) -> DataFrame:
+        return lines.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= n).drop("_r")
+
+    def stamped(lines: DataFrame) -> DataFrame:
+        return lines.select(F.window("arrived_at", "5 seconds").start.alias("batch_start"), "line_id", "value")
 
     base = run_dir(spark, "preview_rows")
-    lines = text_stream(spark, folder, "socket")
-    run_until_caught_up(lines.writeStream.foreachBatch(write_batches(f"{base}/out", first_rows)),
-                        f"{base}/checkpoint")
-    parts = read_all_batches(spark, f"{base}/out", "batch_start timestamp, line_id bigint, value string")
-    # A 5-second batch cut across micro-batches keeps its n smallest over all parts.
-    w = Window.partitionBy("batch_start").orderBy("line_id")
-    return parts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
+    replay(socket_lines(spark, folder), "line_id", base, lambda lines: stamped(lines).writeStream
+           .foreachBatch(write_batches(f"{base}/out", first_rows)))
+    # A 5-second batch cut across triggers keeps its n smallest over all parts.
+    return first_rows(read_all_batches(spark, f"{base}/out", "batch_start timestamp, line_id bigint, value string"))
