@@ -41,25 +41,25 @@ def _first_seen(key, frames, state):
     if state.hasTimedOut:
         state.remove()
         return
-    rows = pd.concat(list(frames), ignore_index=True)
+    frames = list(frames)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     if rows.empty:
         return
-    rows = rows.sort_values(["arrived_us", "record_id"], kind="stable")
-    at, rows = rows["arrived_us"], rows[_FIRST_SEEN_COLUMNS]
     if key[0].startswith(_REJECT_PREFIX):
-        yield rows
+        yield rows[_FIRST_SEEN_COLUMNS]
         return
-    last = state.get[0] if state.exists else None
+    if len(rows) > 1:  # most texts come once
+        rows = rows.sort_values(["arrived_us", "record_id"], kind="stable")
+    before = last = state.get[0] if state.exists else None
     keep = []
-    for t in at:
-        if last is None or t - last > REPEAT_WINDOW_US:
-            keep.append(True)
-            last = int(t)
-        else:
-            keep.append(False)
-    state.update((last,))
+    for at in rows["arrived_us"].tolist():
+        keep.append(last is None or at - last > REPEAT_WINDOW_US)
+        last = at if keep[-1] else last
+    if last != before:
+        state.update((last,))
     state.setTimeoutTimestamp((last + REPEAT_WINDOW_US) // 1000 + 1)
-    yield rows[keep]
+    if any(keep):
+        yield rows.loc[keep, _FIRST_SEEN_COLUMNS]
 
 
 def deduplicated_lines(lines: DataFrame) -> DataFrame:
