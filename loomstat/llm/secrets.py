@@ -2,7 +2,7 @@
 
 Known forms (keyword assignments, access keys, long hexadecimal strings) are matched by pattern.
 Beyond these, text is read as name-literal pairs: ``name = "literal"``, ``name: literal``,
-``"name" => 'literal'`` and the like.  A pair whose value is the name of an earlier pair takes over
+``"name" => 'literal'`` and the like, also with a type as in ``name: str = "literal"``.  A pair whose value is the name of an earlier pair takes over
 that pair's literal.  A literal is reported when the name it ends up under is sensitive enough for
 how random the literal looks.
 """
@@ -25,8 +25,14 @@ KEYWORD = re.compile(r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20
                      r"""([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
-PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*)["'\]]{0,2}[ \t]{0,8}(?::=|=>|[:=])[ \t]{0,8}"""
+# A declared type: str, Optional[str], &'static str, Map<String, String>, string | null.
+TYPE = (r"""(?:&'\w++[ \t]++|[&*]|\[\]|(?:mut|dyn|readonly)[ \t]++)*+[A-Za-z_]\w*+(?:(?:\.|::)\w++)*+"""
+        r"""(?:[<\[](?:[^\n:=;"(){}]|::)*[>\]])?[?!]?(?:[ \t]*+\|[ \t]*+[\w.\[\]]++)*+""")
+TYPED = rf"({TYPE})[ \t]*+:?=(?![=>])"
+PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]{0,2}"""
+                  rf"(?:(?:[?!]?[ \t]*+:[ \t]*+|[ \t]++(?=(?:string|\[\]byte)\b)){TYPED}|[ \t]*+(?::=|=>|[:=]))[ \t]*+"
                   r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"'(){}\[\],;]+))""", re.ASCII)
+DECLARED = re.compile(TYPED, re.ASCII)
 ANY_SIGN = r"[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 # How strongly a part of a name says that its value is secret.
@@ -65,15 +71,20 @@ def assigned_literals(text: str) -> Iterator[Span]:
     literals: dict[str, tuple[str, int, int]] = {}
     reported = set()
     for pair in PAIR.finditer(text):
-        name, group = pair[1], pair.lastindex
+        name, kind, group = pair[1], pair[2] or "", pair.lastindex
         value = (pair[group], *pair.span(group))
-        if group == 4 and value[0].rstrip(".") in literals:
+        if group == 5 and value[0].rstrip(".") in literals:
             value = literals[value[0].rstrip(".")]
         literals[name] = value
-        score = sensitivity(name) * randomness(value[0])
-        if score >= LEAST_SCORE and value[1:] not in reported:
-            reported.add(value[1:])
-            yield Span("literal", value[1], value[2], value[1], round(score, 4))
+        # In "label: name = literal" the name stands where a type would, and "name: value = ..." may be no type.
+        readings = [(max(sensitivity(name), sensitivity(kind)), value)]
+        if any(c.isdigit() for c in kind):
+            readings.append((sensitivity(name), (kind, *pair.span(2))))
+        for sensitive, (literal, start, end) in readings:
+            score = sensitive * randomness(literal)
+            if score >= LEAST_SCORE and (start, end) not in reported:
+                reported.add((start, end))
+                yield Span("literal", start, end, start, round(score, 4))
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -114,10 +125,16 @@ def scan_secrets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .withColumnRenamed("id", id_col)
 
 
+def is_type(text: str, span: Span) -> bool:
+    """Whether a keyword assignment has only met the type of a declaration, such as String in ``password: String = ...``."""
+    declared = span.kind == "assign" and text[span.start:span.value].rstrip().endswith(":") and DECLARED.match(text, span.value)
+    return bool(declared) and not any(c.isdigit() for c in declared[1])
+
+
 def redact(text: str) -> str:
-    """The text with every secret value replaced; overlapping ones count as one."""
+    """The text with every secret value replaced; overlapping ones count as one.  Names of types stay."""
     parts, done = [], 0
-    for start, end in sorted((span.value, span.end) for span in find_secrets(text)):
+    for start, end in sorted((span.value, span.end) for span in find_secrets(text) if not is_type(text, span)):
         if start >= done:
             parts += [text[done:start], REPLACEMENT]
         done = max(done, end)

@@ -99,6 +99,16 @@ def test_secrets_known_forms_and_assignments(spark):
     assert [r.text for r in redacted] == [clean, None, "", clean]
 
 
+@pytest.mark.parametrize("before, after", [
+    ('db_pwd: str = "', '"'), ('password: String = "', '"'), ("let db_pwd: &'static str = \"", '";'),
+    ("db_pwd?: string | null = '", "'"), ('db_pwd: Optional[str] = "', '", port: int = 5'), ('var dbPwd string = "', '"'),
+    ('db_pwd' + " " * 9 + '= "', '"'), ("db_pwd =" + "\t" * 30 + '"', '"'), ('note: db_pwd = "', '"')])
+def test_secrets_in_typed_and_aligned_declarations(before, after):
+    clean = secrets.redact(before + "q7Rk2Lm9Xw" + after)  # made up for the test
+    assert clean == before + secrets.REPLACEMENT + after
+    assert secrets.redact(clean) == clean
+
+
 def test_license_notices_whole_near_and_missing(spark):
     gpl = "This work is licensed under the GNU General Public License, version 3."
     texts = ["some words before it. " * 9 + gpl + " and after" * 9, gpl.upper().replace(",", " -"),
