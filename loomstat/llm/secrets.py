@@ -57,9 +57,17 @@ def sensitivity(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(part.lower(), 0.0) for part in set(NAME_PARTS.findall(name))))
 
 
-def randomness(literal: str) -> float:
-    """0 for what is no secret by its form, up to 1 for about 3.5 bits a character over 8 characters or more."""
-    if len(literal) < 6 or " " in literal or "://" in literal or literal == REPLACEMENT:
+def may_hold_words(name: str) -> bool:
+    """Whether a name says by one of its parts alone that its value is secret, so that the value may be a phrase."""
+    return any(SENSITIVE.get(part.lower()) == 1.0 for part in NAME_PARTS.findall(name))
+
+
+def randomness(literal: str, phrase: bool = False) -> float:
+    """0 for what is no secret by its form, up to 1 for about 3.5 bits a character over 8 characters or more.
+
+    Spaces are allowed only in a ``phrase``.
+    """
+    if len(literal) < 6 or " " in literal and not phrase or "://" in literal or literal == REPLACEMENT:
         return 0.0
     entropy = -sum(n / len(literal) * math.log2(n / len(literal)) for n in Counter(literal).values())
     mixed = any(c.isdigit() for c in literal) + any(c.isalpha() for c in literal)
@@ -77,11 +85,11 @@ def assigned_literals(text: str) -> Iterator[Span]:
             value = literals[value[0].rstrip(".")]
         literals[name] = value
         # In "label: name = literal" the name stands where a type would, and "name: value = ..." may be no type.
-        readings = [(max(sensitivity(name), sensitivity(kind)), value)]
+        readings = [(max(name, kind, key=sensitivity), value)]
         if any(c.isdigit() for c in kind):
-            readings.append((sensitivity(name), (kind, *pair.span(2))))
-        for sensitive, (literal, start, end) in readings:
-            score = sensitive * randomness(literal)
+            readings.append((name, (kind, *pair.span(2))))
+        for under, (literal, start, end) in readings:
+            score = sensitivity(under) * randomness(literal, may_hold_words(under))
             if score >= LEAST_SCORE and (start, end) not in reported:
                 reported.add((start, end))
                 yield Span("literal", start, end, start, round(score, 4))

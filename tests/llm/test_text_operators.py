@@ -109,6 +109,16 @@ def test_secrets_in_typed_and_aligned_declarations(before, after):
     assert secrets.redact(clean) == clean
 
 
+def test_secret_phrases_are_redacted_whole():
+    # All phrases here are made up for the test.
+    text = ('passphrase = "correct horse battery staple 42"\npassword = "purple horse battery 42"\n'
+            "words = 'seven green boats at dawn'\nclient_secret: str = words\nkey = \"the first column\"")
+    clean = secrets.redact(text)
+    assert clean == ('passphrase = "[REDACTED]"\npassword = "[REDACTED]"\n'
+                     "words = '[REDACTED]'\nclient_secret: str = words\nkey = \"the first column\"")
+    assert secrets.redact(clean) == clean
+
+
 def test_license_notices_whole_near_and_missing(spark):
     gpl = "This work is licensed under the GNU General Public License, version 3."
     texts = ["some words before it. " * 9 + gpl + " and after" * 9, gpl.upper().replace(",", " -"),
