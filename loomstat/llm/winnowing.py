@@ -2,7 +2,8 @@
 
 Every run of GRAM characters is hashed; of each window of WINDOW successive hashes the smallest is
 kept, the rightmost one if several are equal.  Two texts that share a passage of
-GRAM + WINDOW - 1 characters then share at least one kept hash, with its position in either text.
+GRAM + WINDOW - 1 = 47 characters then share at least one kept hash, with its position in either text,
+so a text of which half was rewritten is recognised from 94 characters on.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRAM, WINDOW = 32, 128  # powers of two: both are built by doubling
+GRAM, WINDOW = 16, 32  # powers of two: both are built by doubling
 BASE, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 BLOCK = 1 << 20
 

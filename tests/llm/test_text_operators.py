@@ -73,6 +73,15 @@ def test_winnowing_against_every_window():
     assert winnowing.winnow(text, 8, 16).tolist() == want
 
 
+def test_short_half_edited_texts_stay_alike():
+    rng = np.random.default_rng(7)
+    for size in range(94, 320, 2):
+        text, other = ("".join(map(chr, rng.integers(97, 123, size))) for _ in range(2))
+        edited = text[:size // 2] + other[size // 2:]
+        assert winnowing.likeness(winnowing.winnow(text), winnowing.winnow(edited)) > 0
+        assert winnowing.likeness(winnowing.winnow(text), winnowing.winnow(other)) == 0
+
+
 def test_fingerprints_of_shared_and_odd_texts(spark):
     shared = " ".join(str(i * i) for i in range(80))
     rows = [(1, "first " * 9 + shared, shared + " last" * 9), (2, None, ""), (None, "x", "x"), (None, "x", "x")]
