@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from loomstat.llm import packing, quality, secrets, winnowing
-from loomstat.llm.licenses import scan_licenses
+from loomstat.llm.licenses import TEXTS as LICENSE_TEXTS, scan_licenses
 from loomstat.llm.token_counts import count_tokens, tokenizer_file
 
 # Made up for the tests: odd spacing, marks, names of special tokens, and a long text.
@@ -139,6 +139,26 @@ def test_license_notices_whole_near_and_missing(spark):
         scan_licenses(documents(spark, texts), notices={"short": "two words"})
 
 
+def test_whole_licenses_headers_and_versions(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+           "License as published by the Free Software Foundation, either version {} of the License, or any later version.")
+    whole = {path.stem: path.read_text("utf-8") for path in LICENSE_TEXTS.glob("*.txt")}
+    edited = whole["GPL-2.0"].split()
+    edited[::60] = ["changed"] * len(edited[::60])
+    wanted = {"Licensed under the MIT License": {"MIT"}, gnu.format("General", 3): {"GPL-3.0"},
+              gnu.format("General", 2): {"GPL-2.0"}, gnu.format("Lesser General", "2.1"): {"LGPL-2.1"},
+              "before " * 40 + " ".join(edited) + " after" * 40: {"GPL-2.0"},
+              whole["GPL-3.0"].replace("GNU General", "GNU Affero General"): {"AGPL-3.0"},
+              **{text: {name} for name, text in whole.items()}}
+    wanted[whole["MIT"]] = {"MIT", "MIT-permission"}
+    for name in ("BSD-2-Clause", "BSD-3-Clause"):
+        wanted[whole[name]] = {name, "BSD"}
+    found = defaultdict(set)
+    for row in scan_licenses(documents(spark, list(wanted))).collect():
+        found[row.doc_id].add(row.license)
+    assert [found[i if i != 3 else None] for i in range(len(wanted))] == list(wanted.values())
+
+
 def brute_marginals(scores, steps):
     """P(good) of each line by adding up all labellings."""
     total, good = 0.0, np.zeros(len(scores))
