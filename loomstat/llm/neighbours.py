@@ -120,20 +120,23 @@ def nearest_neighbours(df: DataFrame, queries: DataFrame, k: int = 10, id_col: s
 
     Both frames have an id and an array of floats.  ``score`` is the Euclidean distance in double
     precision; equal ones are ranked by id.  A row is never its own neighbour.  Vectors that are null,
-    zero, of another length than the longest, or hold a null or non-finite component take no part, nor
+    zero, of another length than most usable ones, or hold a null or non-finite component take no part, nor
     do null ids.  Equal vectors are one node of the graph, however many rows share them.
     """
     spark = df.sparkSession
-    size = df.agg(F.max(F.size(vector_col))).first()[0] or 0
 
     def clean(rows: DataFrame) -> DataFrame:
         rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<float>").alias("vector"))
-        return rows.where(F.col("id").isNotNull() & (F.size("vector") == size) & usable(F.col("vector")))
+        return rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
+
+    length = F.size("vector").alias("length")
+    usual = clean(df).groupBy(length).count().orderBy(F.desc("count"), F.desc("length")).first()
+    fits = F.size("vector") == (usual["length"] if usual else 0)
 
     # Of equal vectors, a query can need the k + 1 smallest ids at most: itself and k others.
     by_id = Window.partitionBy("vector").orderBy("id")
     nodes_path, graph_path = run_dir(spark, "vectors"), run_dir(spark, "graphs")
-    (clean(df).distinct().withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k + 1)
+    (clean(df).where(fits).distinct().withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k + 1)
      .groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids")).write.parquet(nodes_path))
     nodes = spark.read.parquet(nodes_path)
     shards = max(1, -(-nodes.count() // shard_vectors))
@@ -148,7 +151,7 @@ def nearest_neighbours(df: DataFrame, queries: DataFrame, k: int = 10, id_col: s
     (nodes.select(shard, "ids", "vector").groupBy("shard").applyInArrow(
         build, "shard int, ids array<long>, vector array<float>, edges array<int>, node long").write.parquet(graph_path))
 
-    asked = clean(queries).distinct()
+    asked = clean(queries).where(fits).distinct()
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

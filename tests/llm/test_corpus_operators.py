@@ -82,6 +82,13 @@ def test_nearest_neighbours_recall_ties_and_odd_vectors(spark):
     assert hits >= 0.95 * 10 * len(found)
 
 
+def test_overlong_vectors_do_not_shut_out_the_others(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(5)] + [(5, [0.0] * 9), (6, [1.0] * 9), (7, [None] * 9)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = nearest_neighbours(df, df, k=1).collect()
+    assert {r.query_id: r.vec_id for r in got} == {0: 1, 1: 0, 2: 1, 3: 2, 4: 3}
+
+
 @pytest.mark.parametrize("least", [0, 1])
 def test_mixing_follows_weights_and_gives_shortages_to_siblings(spark, least):
     # Leaves of 10 words a row: a/x has 200 rows, a/y 20, b/z 100.
