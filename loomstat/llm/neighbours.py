@@ -17,7 +17,7 @@ from loomstat.session import run_dir
 
 SHARD_VECTORS = 8192
 QUERY_BLOCK = 2048
-DEGREE, BUILD_BEAM, SEARCH_BEAM = 24, 40, 128
+DEGREE, BUILD_BEAM, SEARCH_BEAM = 32, 48, 128
 RELAXED = 1.2  # a candidate may be this much closer to a kept neighbour before it is dropped
 BATCH = 512
 

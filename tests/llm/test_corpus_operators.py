@@ -6,7 +6,7 @@ import pytest
 from loomstat.llm import golay, simhash
 from loomstat.llm.components import connected_components
 from loomstat.llm.mixing import mix_sources
-from loomstat.llm.neighbours import nearest_neighbours
+from loomstat.llm.neighbours import SEARCH_BEAM, Graph, nearest_neighbours
 from loomstat.llm.sharding import write_shards
 
 
@@ -82,6 +82,13 @@ def test_nearest_neighbours_recall_ties_and_odd_vectors(spark):
     assert hits >= 0.95 * 10 * len(found)
 
 
+def test_graph_search_finds_nearly_all_neighbours():
+    vectors = np.random.default_rng(8).normal(size=(3000, 32)).astype(np.float32)
+    exact = np.argsort(((vectors[:300, None].astype(float) - vectors) ** 2).sum(2), axis=1)[:, :10]
+    met, _ = Graph.build(vectors).search(vectors[:300], SEARCH_BEAM)
+    assert np.mean([len(set(a[:10]) & set(b)) / 10 for a, b in zip(met, exact)]) > 0.996
+
+
 def test_overlong_vectors_do_not_shut_out_the_others(spark):
     rows = [(i, [float(i), 1.0]) for i in range(5)] + [(5, [0.0] * 9), (6, [1.0] * 9), (7, [None] * 9)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
