@@ -15,7 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 
 from loomstat.llm.batches import distinct_parts, runs_by_bytes
 
-RUN_BYTES = 12 << 20
+RUN_BYTES = 4 << 20  # of text, encoded at a time; its tokens and their indices take about 15 times as much
 KNOWN_WORDS = 100_000
 PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 PLAIN_WORD = re.compile(f"[{PLAIN_LETTERS}]+").fullmatch
 POOL_PIECES = 2048
 PLACED = 1e18  # the size of a piece that is already in a sequence: it fits nowhere
-POOL_TOKENS = 4 << 20
+POOL_TOKENS = 1 << 20
 
 
 class WordEncoder:
@@ -71,8 +71,7 @@ class WordEncoder:
             if word not in found:
                 found[word] = [t.id for t in model(word if word.isascii() else word.translate(spelling))]
         ids = [known.get(word) or found.get(word, []) for word in words]
-        if len(known) < KNOWN_WORDS:  # frequent words come early
-            known.update(found)
+        known.update(islice(found.items(), max(0, KNOWN_WORDS - len(known))))  # frequent words come early
         return ids
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -86,7 +85,9 @@ class WordEncoder:
         flat = np.fromiter(chain.from_iterable(of_word), np.uint32, int(sizes.sum()))
         first, length = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
         before = np.concatenate([[0], np.cumsum(length)])
-        ids = np.split(flat[np.arange(before[-1]) + np.repeat(first - before[:-1], length)], before[ends[1:-1]])
+        at = np.repeat(first - before[:-1], length)
+        at += np.arange(before[-1])
+        ids = np.split(flat[at], before[ends[1:-1]])
         for i in np.flatnonzero(odd.to_numpy(zero_copy_only=False)):
             ids[i] = np.array(self.whole([texts[int(i)].as_py()])[0], np.uint32)
         return ids
@@ -135,7 +136,7 @@ def fill_sequences(sizes: np.ndarray, limits: np.ndarray, cut: int) -> tuple[lis
 
 
 def pack_examples(df: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
-                  prompt_col: str | None = None, max_tokens: int = 2048, max_segments: int = 64,
+                  prompt_col: str | None = None, max_tokens: int = 2048, max_segments: int | None = None,
                   max_loss_tokens: int | None = None, end_id: int = 1, cut: int = 16) -> DataFrame:
     """Tokenize examples and place them in sequences, one row for each piece of an example.
 
@@ -143,15 +144,16 @@ def pack_examples(df: DataFrame, tokenizer_json: str, id_col: str = "doc_id", te
     ``end_id``; all but the prompt bear loss.  Returns (id, start, length, ids, doc_tokens,
     sequence_id, offset): ``ids`` are the piece's tokens as little-endian 32-bit numbers, ``start``
     counts the example's tokens before them and ``offset`` those before them in the sequence.
-    Examples over a limit are cut into pieces; with ``cut`` 0 only those are.
+    Examples over a limit are cut into pieces; with ``cut`` 0 only those are.  Without
+    ``max_segments`` or ``max_loss_tokens`` only the tokens limit a sequence.
 
     A null text or prompt is empty, so such an example is ``end_id`` alone.  Repeated rows are
     packed as often as they occur, null ids stay null, other columns are not read, and an empty
     table gives no pieces.
     """
-    if min(max_tokens, max_segments) < 1 or (max_loss_tokens is not None and max_loss_tokens < 1):
+    limits = np.array([max_tokens, *(max_tokens if limit is None else limit for limit in (max_segments, max_loss_tokens))])
+    if limits.min() < 1:
         raise ValueError("the limits of a sequence must be at least 1")
-    limits = np.array([max_tokens, max_segments, max_loss_tokens or max_tokens])
 
     def pieces_of(n: int, quiet: int) -> Iterator[tuple[int, int, int]]:
         """(first token, tokens, loss tokens) of pieces that each fit in an empty sequence."""
@@ -192,7 +194,7 @@ def pack_examples(df: DataFrame, tokenizer_json: str, id_col: str = "doc_id", te
 
         waiting = 0
         for run in runs_by_bytes(batches, "text", RUN_BYTES):
-            prompts = encoder.encode(run.column("prompt"))
+            prompts = encoder.encode(run.column("prompt")) if prompt_col else repeat(np.empty(0, np.uint32))
             for key, prompt, text in zip(run.column("id").to_pylist(), prompts,
                                          encoder.encode(run.column("text"))):
                 ids = np.concatenate([prompt, text, [end_id]]).astype(np.uint32)

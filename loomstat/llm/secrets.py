@@ -25,9 +25,13 @@ KEYWORD = re.compile(r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20
                      r"""([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
+# What stands between the brackets of a type, with up to two more pairs inside.  Nothing here gives characters back,
+# so that a line of open brackets takes no longer than any other.
+PLAIN_PART = r"(?:[^<>\[\]\n:=;\"(){}]|::)"
+BRACKETS = rf"[<\[]{PLAIN_PART}*+(?:[<\[]{PLAIN_PART}*+(?:[<\[]{PLAIN_PART}*+[>\]]{PLAIN_PART}*+)*+[>\]]{PLAIN_PART}*+)*+[>\]]"
 # A declared type: str, Optional[str], &'static str, Map<String, String>, string | null.
 TYPE = (r"""(?:&'\w++[ \t]++|[&*]|\[\]|(?:mut|dyn|readonly)[ \t]++)*+[A-Za-z_]\w*+(?:(?:\.|::)\w++)*+"""
-        r"""(?:[<\[](?:[^\n:=;"(){}]|::)*[>\]])?[?!]?(?:[ \t]*+\|[ \t]*+[\w.\[\]]++)*+""")
+        rf"""(?:{BRACKETS})?[?!]?(?:[ \t]*+\|[ \t]*+[\w.\[\]]++)*+""")
 TYPED = rf"({TYPE})[ \t]*+:?=(?![=>])"
 PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]{0,2}"""
                   rf"(?:(?:[?!]?[ \t]*+:[ \t]*+|[ \t]++(?=(?:string|\[\]byte)\b)){TYPED}|[ \t]*+(?::=|=>|[:=]))[ \t]*+"

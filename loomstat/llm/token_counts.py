@@ -49,9 +49,13 @@ class PieceCounter:
         ends, codes, parts = distinct_parts(texts)
         before = np.concatenate([[0], np.cumsum(np.array(self.lengths(parts), np.int64)[codes])])
         counts = before[ends[1:]] - before[ends[:-1]]
+        # A text with the mark itself has no safe boundary: the model takes the mark for one more space.
+        marked = pc.fill_null(pc.match_substring(texts, SPACE_MARK), False).to_numpy(zero_copy_only=False)
+        for i in np.flatnonzero(marked):
+            counts[i] = self.lengths([texts[int(i)].as_py()])[0]
         # Where spaces stand together, only the first of them is a boundary.
         spaced = pc.fill_null(pc.match_substring_regex(texts, "  |^ | $"), False).to_numpy(zero_copy_only=False)
-        for i in np.flatnonzero(spaced):
+        for i in np.flatnonzero(spaced & ~marked):
             counts[i] = sum(self.lengths(SAFE_BOUNDARY.split(texts[int(i)].as_py())))
         return counts
 

@@ -1,5 +1,6 @@
 """Operators that read one text at a time, against direct statements of what they return."""
 
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from loomstat.llm import packing, quality, secrets, winnowing
 from loomstat.llm.licenses import TEXTS as LICENSE_TEXTS, scan_licenses
-from loomstat.llm.token_counts import count_tokens, tokenizer_file
+from loomstat.llm.token_counts import PieceCounter, count_tokens, tokenizer_file
 
 # Made up for the tests: odd spacing, marks, names of special tokens, and a long text.
 TEXTS = ["Plain words, in a row.", "two  spaces   and more ", " ", "", None, "a\tb\nc", "It's <|endoftext|> here",
@@ -30,6 +31,13 @@ def test_token_counts_equal_whole_encodings(spark):
     assert sorted(map(tuple, got), key=str) == sorted(want + want[:1], key=str)
 
 
+def test_token_counts_of_texts_with_the_space_mark():
+    rng = np.random.default_rng(11)
+    counter = PieceCounter(tokenizer_file("piece_bpe_32k.model"))
+    texts = ["".join(rng.choice(list("a ▁b疈 \n"), rng.integers(1, 12))) for _ in range(3000)]
+    assert counter.counts(pa.array(texts)).tolist() == counter.lengths(texts)
+
+
 def test_packing_keeps_every_token_once_within_the_limits(spark):
     from tokenizers import Tokenizer
 
@@ -49,6 +57,28 @@ def test_packing_keeps_every_token_once_within_the_limits(spark):
         assert [o for o, _ in parts] == [sum(n for _, n in parts[:i]) for i in range(len(parts))]
 
 
+def test_packing_fills_sequences_of_short_texts_and_keeps_prompts_free_of_loss(spark):
+    rows = [(i, "question " * (i % 5), "an answer of some words") for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, prompt string, text string").coalesce(1)
+    path = tokenizer_file("word_bpe_49k.json")
+    plain = packing.pack_examples(df, path, max_tokens=256).groupBy("sequence_id").agg({"length": "sum"}).collect()
+    assert sorted(r[1] for r in plain)[1] > 240  # all but the last one
+    pieces = packing.pack_examples(df, path, prompt_col="prompt", max_tokens=256, max_loss_tokens=60, cut=0).collect()
+    loss = defaultdict(int)
+    for r in pieces:
+        assert r.doc_tokens == r.length == r.doc_id % 5 + 6
+        loss[r.sequence_id] += 6
+    assert len(pieces) == 600 and max(loss.values()) == 60
+
+
+def test_word_cache_keeps_its_bound(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 50)
+    encoder = packing.WordEncoder(tokenizer_file("word_bpe_49k.json"))
+    texts = [" ".join(f"word{chr(97 + i)}{chr(97 + j)}" for j in range(26)) for i in range(26)]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == encoder.whole(texts)
+    assert len(encoder.known) == 50
+
+
 def test_packing_holds_all_three_limits():
     rng = np.random.default_rng(5)
     tokens = rng.integers(1, 100, 300)
@@ -110,7 +140,7 @@ def test_secrets_known_forms_and_assignments(spark):
 
 @pytest.mark.parametrize("before, after", [
     ('db_pwd: str = "', '"'), ('password: String = "', '"'), ("let db_pwd: &'static str = \"", '";'),
-    ("db_pwd?: string | null = '", "'"), ('db_pwd: Optional[str] = "', '", port: int = 5'), ('var dbPwd string = "', '"'),
+    ("db_pwd?: string | null = '", "'"), ('db_pwd: Optional[str] = "', '", port: int = 5'), ('db_pwd: Dict[str, List[int]] = "', '"'), ('var dbPwd string = "', '"'),
     ('db_pwd' + " " * 9 + '= "', '"'), ("db_pwd =" + "\t" * 30 + '"', '"'), ('note: db_pwd = "', '"')])
 def test_secrets_in_typed_and_aligned_declarations(before, after):
     clean = secrets.redact(before + "q7Rk2Lm9Xw" + after)  # made up for the test
@@ -118,6 +148,13 @@ def test_secrets_in_typed_and_aligned_declarations(before, after):
     assert secrets.redact(clean) == clean
 
 
+@pytest.mark.parametrize("part", ["x string<", "x: a[", "a: b<c<d<", 'a="', "a: x|"])
+def test_secret_scan_of_a_very_long_line_takes_seconds(part):
+    started = time.monotonic()
+    secrets.find_secrets(part * (10**6 // len(part)))
+    assert time.monotonic() - started < 30
+
+
 def test_secret_phrases_are_redacted_whole():
     # All phrases here are made up for the test.
     text = ('passphrase = "correct horse battery staple 42"\npassword = "purple horse battery 42"\n'
