@@ -13,10 +13,12 @@ from loomstat.llm.licenses import scan_licenses
 from loomstat.llm.mixing import mix_sources
 from loomstat.llm.neighbours import nearest_neighbours
 from loomstat.llm.packing import pack_examples
+from loomstat.llm.pages import extract_main_text
 from loomstat.llm.secrets import KINDS, scan_secrets
 from loomstat.llm.sharding import shard_documents
 from loomstat.llm.simhash import simhash_components
 from loomstat.llm.token_counts import count_tokens, tokenizer_file
+from loomstat.llm.whitening import whiten
 from loomstat.sources.tables import table_path
 
 CONTEXT_TOKENS = 4096
@@ -108,3 +110,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train(labelled_sample(documents, table(spark, folder, "labels").where(~held_out)))
     return quality.score_quality(documents.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its table's four leading components, each scaled to unit variance."""
+    rows = whiten(table(spark, folder, "embeddings"), components=4)
+    return rows.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    return extract_main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
