@@ -55,8 +55,8 @@ def mix_sources(df: DataFrame, levels: Sequence[str], weights: Mapping[tuple, fl
     ``levels`` names the columns of the tree from the top.  ``weights`` maps a node, as the tuple of
     its values from the top, to its weight among its siblings; others weigh 1.  ``budget`` is the
     size of the mix as a multiple of the input's tokens.  Each leaf gives from ``least_epochs`` to
-    ``most_epochs`` times its tokens.  ``tokens`` counts a row's tokens; by default the words of
-    ``text``.
+    ``most_epochs`` times its tokens, the last row used whole.  ``tokens`` counts a row's tokens; by
+    default one for four bytes of ``text``, which suits scripts with and without spaces.
 
     Returns all columns and ``epoch``, from 1, in place of a column of that name; a row occurs once
     for each epoch that uses it.  Null and empty values are one node.  A leaf without any tokens is
@@ -65,7 +65,7 @@ def mix_sources(df: DataFrame, levels: Sequence[str], weights: Mapping[tuple, fl
     """
     if min(weights.values(), default=1) <= 0 or not 0 <= least_epochs <= most_epochs or most_epochs < 1:
         raise ValueError("weights must be positive and epochs in order")
-    tokens = F.regexp_count("text", F.lit(r"\S+")) if tokens is None else tokens
+    tokens = F.octet_length("text") / 4 if tokens is None else tokens
     leaf = F.array(*(F.coalesce(F.col(level).cast("string"), F.lit("")) for level in levels))
     sizes = stored(df.select(leaf.alias("leaf"), F.col(id_col).alias("id"),
                              F.coalesce(tokens, F.lit(0)).cast("double").alias("tokens")), "mix-tokens")

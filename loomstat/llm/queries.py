@@ -26,6 +26,7 @@ LEAST_QUALITY = 0.3
 
 # The mix: sources by domain, and how much domains and languages weigh among their siblings.
 DOMAINS = {"web": range(0, 10), "forums": range(10, 15), "reference": range(15, 20)}
+MIX_LEVELS = ["domain", "lang", "source"]
 MIX_WEIGHTS = {("web",): 5.0, ("forums",): 2.0, ("reference",): 3.0, ("web", "en"): 3.0, ("reference", "en"): 2.0}
 
 
@@ -58,12 +59,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def with_domain(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("domain", F.coalesce(*(
+        F.when(F.col("source").isin([f"src{n}" for n in numbers]), name) for name, numbers in DOMAINS.items()), F.lit("other")))
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a mix by domain, language and source uses, and in which epochs."""
-    domain = F.coalesce(*(F.when(F.col("source").isin([f"src{n}" for n in numbers]), name)
-                          for name, numbers in DOMAINS.items()), F.lit("other"))
-    documents = table(spark, folder, "documents").withColumn("domain", domain)
-    return mix_sources(documents, ["domain", "lang", "source"], MIX_WEIGHTS, most_epochs=4).select(
+    documents = with_domain(table(spark, folder, "documents"))
+    return mix_sources(documents, MIX_LEVELS, MIX_WEIGHTS, most_epochs=4).select(
         "doc_id", "domain", "lang", "source", "epoch")
 
 
