@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loomstat.llm import quality
 from loomstat.llm.mixing import mix_sources
 from loomstat.llm.packing import pack_examples
-from loomstat.llm.queries import LEAST_QUALITY, labelled_sample, table
+from loomstat.llm.queries import LEAST_QUALITY, MIX_LEVELS, MIX_WEIGHTS, labelled_sample, table, with_domain
 from loomstat.llm.secrets import redact_secrets
 from loomstat.llm.simhash import simhash_components
 from loomstat.llm.token_counts import tokenizer_file
@@ -41,8 +41,8 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document once, and those of sources below their target weight in further epochs."""
-    return mix_sources(docs, ["lang", "source"], {}, budget=MIX_SIZE, most_epochs=MOST_EPOCHS,
+    """Every document once, and those of domains, languages and sources below their target weight in further epochs."""
+    return mix_sources(with_domain(docs), MIX_LEVELS, MIX_WEIGHTS, budget=MIX_SIZE, most_epochs=MOST_EPOCHS,
                        least_epochs=1).select(*docs.columns)
 
 
