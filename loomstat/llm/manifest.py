@@ -149,7 +149,8 @@ def prove_rows(df: DataFrame, fields: Sequence[str], received: Mapping[str, str]
     blocks = trees.select("tree", "nodes", F.explode(F.sequence(
         F.lit(0).cast("long"), F.floor((F.col("nodes") - 1) / BLOCK_ROWS))).alias("block"))
     asked = blocks.select(F.col("tree").alias("for"), "block", F.explode(wanted("tree", "block", "nodes")).alias("node"))
-    fetched = asked.select("for", "block", "node.*").join(nodes.drop("nodes"), ["tree", "level", "place"])
+    # Stored, so that the join knows how many these are and doesn't take them for as few as the trees.
+    fetched = stored(asked.select("for", "block", "node.*"), "manifest-asked").join(nodes.drop("nodes"), ["tree", "level", "place"])
 
     def prove(own: pa.Table, nodes: pa.Table) -> pa.Table:
         places, leaves = own["place"].to_pylist(), own["leaf"].to_pylist()
