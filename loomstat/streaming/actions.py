@@ -82,9 +82,9 @@ def _typed_or_rejected(batch: DataFrame) -> DataFrame:
 
 
 def _replay_log(spark: SparkSession, folder: str, base: str, write: Callable[[DataFrame, int], None]) -> None:
-    """Pass the log through the repeat rule in order of arrival, with a restart halfway."""
-    log = spark.read.parquet(table_path(folder, "action_log")).select("record_id", "ingested_at", "line")
-    replay(log, "ingested_at", base, lambda lines: deduplicated_lines(lines).writeStream.foreachBatch(write), restart=True)
+    """Pass the log through the repeat rule in order of arrival, with a restart on the way."""
+    replay(spark, table_path(folder, "action_log"), "ingested_at", base,
+           lambda lines: deduplicated_lines(lines).writeStream.foreachBatch(write), ["record_id", "ingested_at", "line"], restart=True)
 
 
 def stream_action_log_ingest(spark: SparkSession, folder: str) -> DataFrame:

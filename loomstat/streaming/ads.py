@@ -48,6 +48,6 @@ def ad_clicks_per_province_window(spark: SparkSession, folder: str) -> DataFrame
         # Written beside the totals that it reads, into this trigger's own folder.
         counts.write.mode("overwrite").parquet(batch_folder(out, batch_id))
 
-    log = spark.read.parquet(table_path(folder, "ad_log")).select("record_id", "line")
-    replay(log, "record_id", base, lambda lines: new_clicks(lines).writeStream.foreachBatch(update), restart=True)
+    replay(spark, table_path(folder, "ad_log"), "record_id", base,
+           lambda lines: new_clicks(lines).writeStream.foreachBatch(update), ["record_id", "line"], restart=True)
     return read_latest_per_key(spark, out, COUNT_SCHEMA, WINDOW)

@@ -1,4 +1,4 @@
-"""Kafka messages that landed in files: decoded, copied across a restart, and counted per batch.
+"""Stored Kafka messages: decoded, copied across a restart, and counted per batch.
 
 Keys and values are decoded as UTF-8 with U+FFFD for ill-formed bytes; a NULL key stays NULL.  The rows have the
 columns of Spark's Kafka source, so ``kafka_stream`` in ``loomstat.streaming.sources`` feeds the same code from a
@@ -29,24 +29,20 @@ def decode_messages(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
         utf8_text(F.col("value")).alias("value"), "timestamp")
 
 
-def landed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, "kafka_records"))
-
-
 def stream_kafka_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded messages of the topic; the first 10 of each trigger are printed."""
     base = run_dir(spark, "kafka_decode")
     write = write_batches(f"{base}/out", preview=10)
-    replay(landed_messages(spark, folder), "timestamp", base,
+    replay(spark, table_path(folder, "kafka_records"), "timestamp", base,
            lambda messages: decode_messages(messages).writeStream.foreachBatch(write))
     return read_all_batches(spark, f"{base}/out", MESSAGE_SCHEMA)
 
 
 def stream_kafka_checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded messages copied to a folder by a file sink; the job stops halfway and restarts
+    """Decoded messages copied to a folder by a file sink; the job stops on the way and restarts
     from its checkpoint, and every message is written exactly once across both runs."""
     base = run_dir(spark, "kafka_resume")
-    replay(landed_messages(spark, folder), "timestamp", base, lambda messages: decode_messages(messages).writeStream
+    replay(spark, table_path(folder, "kafka_records"), "timestamp", base, lambda messages: decode_messages(messages).writeStream
            .format("parquet").option("path", f"{base}/out"), restart=True)
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{base}/out")
 
@@ -55,6 +51,6 @@ def stream_kafka_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Space-separated token counts per 5-second batch of message time."""
     base = run_dir(spark, "kafka_word_count")
     write = write_batches(f"{base}/out", words_per_batch("5 seconds", "timestamp"))
-    replay(landed_messages(spark, folder), "timestamp", base,
+    replay(spark, table_path(folder, "kafka_records"), "timestamp", base,
            lambda messages: decode_messages(messages).writeStream.foreachBatch(write))
     return added_counts(spark, f"{base}/out")

@@ -1,73 +1,50 @@
-"""Stored tables replayed as file streams, in the order in which their rows arrived.
+"""Stored tables as streams: the rows pass in order of arrival, a bounded number in each trigger.
 
-The rows land in files cut by order of arrival, and a file stream takes the oldest files first, a bounded number
-in each trigger.  Where logs or messages already land in a folder, ``file_stream`` reads that folder directly.
+Nothing is copied: triggers end at key values that Spark finds in the table itself.
 """
 
 from __future__ import annotations
 
 import math
-import time
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.readwriter import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import TimestampType
 
 from loomstat.operators.sizing import estimated_bytes
 from loomstat.streaming.sinks import run_until_caught_up
+from loomstat.streaming.sources import delivered, ordered_table_stream
 
-FILE_BYTES = 64 << 20
-TRIGGER_FILES = 1024
-FEWEST_FILES = 3  # a short table also arrives in several triggers
+STEP_BYTES = 64 << 30
+FEWEST_STEPS = 3  # a short table also arrives in several triggers
 
 
-def land(rows: DataFrame, order: str, folder: str, files: int, whole: bool = False) -> None:
-    """Write ``rows`` to ``folder`` in files whose times follow the order of the column ``order``.
+def steps(table: DataFrame, order: str, each: bool = False, multiple: int = 1) -> list[int]:
+    """The last key of each step: quantiles of about equal size, or with ``each`` every single key.
 
-    With ``whole``, each value of that column gets a file of its own.
+    Keys are rounded up to multiples of ``multiple``.
     """
-    if whole:
-        rows.withColumn("_set", F.col(order)).repartition(files, "_set").write.partitionBy("_set").parquet(folder)
-    else:
-        rows.repartitionByRange(files, order).write.parquet(folder)
-    spark = rows.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    store = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    # One small row per file, as many as the stream itself lists.
-    written = (spark.read.schema(rows.schema).parquet(folder).groupBy(F.col("_metadata.file_path").alias("file"))
-               .agg(F.min(order).alias("first")).orderBy("first").collect())
-    now = time.time_ns() // 1_000_000
-    for place, row in enumerate(written):
-        file = path(spark._jvm.java.net.URI(row.file))
-        store.setTimes(file, now + place, -1)
-    if written and store.getFileStatus(file).getModificationTime() != now + place:
-        raise RuntimeError(f"{folder} is on a store that doesn't keep file times, so rows can't be replayed in order")
-
-
-def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int = TRIGGER_FILES) -> DataFrame:
-    """Rows of the Parquet files that land in ``folder``, oldest files first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder).select(*schema.names))
-
-
-def replay(rows: DataFrame, order: str, base: str, start: Callable[[DataFrame], DataStreamWriter],
-           whole: bool = False, restart: bool = False) -> None:
-    """Run the query that ``start`` makes of the stream until all rows have passed; checkpoint and files are in ``base``.
-
-    With ``whole``, each trigger brings exactly the rows of one value of ``order``.  With ``restart``, the query
-    stops when the first half has passed and starts again from its checkpoint when the rest has landed.
+    timed = isinstance(table.schema[order].dataType, TimestampType)
+    key = F.unix_micros(order) if timed else F.col(order).cast("long")
+    if each:
+        return [row.key for row in table.select(key.alias("key")).where("key is not null").distinct().orderBy("key").collect()]
+    count = max(FEWEST_STEPS, math.ceil((estimated_bytes(table) or 0) / STEP_BYTES))
+    shares = [(i + 1) / count for i in range(count - 1)]
+    found = table.agg(F.percentile_approx(key, shares, 10_000).alias("cuts"), F.max(key).alias("last")).first()
+    return sorted({-(-cut // multiple) * multiple for cut in [*(found.cuts or []), found.last or 0]})
+
+
+def replay(spark: SparkSession, path: str, order: str, base: str, start: Callable[[DataFrame], DataStreamWriter],
+           columns: list[str] | None = None, each: bool = False, multiple: int = 1, restart: bool = False) -> None:
+    """Run the query that ``start`` makes of the stream until the table at ``path`` has passed in ``order``.
+
+    The checkpoint is in ``base``.  With ``each``, a trigger brings exactly the rows of one value of ``order``; with
+    ``multiple``, triggers change only at multiples of that number (of microseconds, if ``order`` is a time).  With
+    ``restart``, the query stops on the way and goes on from its checkpoint.
     """
-    spark, column = rows.sparkSession, F.col(order)
-    files = max(FEWEST_FILES, math.ceil((estimated_bytes(rows) or 0) / FILE_BYTES))
-    per_trigger = 1 if whole else min(TRIGGER_FILES, files // FEWEST_FILES)
-    arrivals: list[Column] = [F.lit(True)]
-    if restart:
-        middle = rows.agg(F.percentile_approx(order, 0.5)).first()[0]
-        if middle is not None:
-            arrivals = [column <= middle, column > middle]
-    for number, arrived in enumerate(arrivals):
-        land(rows.where(arrived), order, f"{base}/landed/arrival={number}", math.ceil(files / len(arrivals)), whole)
-        stream = file_stream(spark, f"{base}/landed", rows.schema, per_trigger)
-        run_until_caught_up(start(stream), f"{base}/checkpoint", f"{base}/landed")
+    ends, checkpoint = steps(spark.read.parquet(path), order, each, multiple) or [0], f"{base}/checkpoint"
+    for upto in ([len(ends) // 2] if restart and len(ends) > 1 else []) + [len(ends)]:
+        stream = ordered_table_stream(spark, path, order, columns, ends[:upto], delivered(spark, checkpoint))
+        run_until_caught_up(start(stream), checkpoint, path)

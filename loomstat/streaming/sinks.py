@@ -67,7 +67,9 @@ def state_partitions(spark: SparkSession, input_path: str) -> int:
 
 
 def run_until_caught_up(writer, checkpoint: str, input_path: str | None = None) -> None:
-    """Process everything available now, then stop (state and offsets kept in ``checkpoint``).
+    """Process all that the source holds, in as many triggers as it takes, then stop.
+
+    State and offsets are kept in ``checkpoint``.
 
     With ``input_path``, a query starting without a checkpoint gets its state partition count
     from the input's size; a restarted query keeps the count stored in its checkpoint.
@@ -78,13 +80,14 @@ def run_until_caught_up(writer, checkpoint: str, input_path: str | None = None)
     if previous is not None:
         spark.conf.set(key, str(state_partitions(spark, input_path)))
     try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query = writer.option("checkpointLocation", checkpoint).start()
     finally:
         if previous is not None:
             spark.conf.set(key, previous)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
 
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:

@@ -12,24 +12,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 from loomstat.functions.text import space_tokens
 from loomstat.plans.words import count_tokens
 from loomstat.session import run_dir
 from loomstat.sources.tables import table_path
 from loomstat.streaming.replay import replay
-from loomstat.streaming.sinks import (read_all_batches, read_latest_batch, read_latest_per_key, run_until_caught_up,
-                                      write_batches)
-from loomstat.streaming.sources import key_range, ordered_table_stream
+from loomstat.streaming.sinks import read_all_batches, read_latest_batch, read_latest_per_key, write_batches
 
 WATERMARK_DELAY = "1 minute"
 BATCH_COUNT_SCHEMA = "batch_start timestamp, word string, count bigint"
 WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, count bigint"
-RECEIVER_RUNS = 3
 
 
-def socket_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, "text_lines")).where("source = 'socket'")
+def replay_lines(spark: SparkSession, folder: str, base: str, start: Callable[[DataFrame], DataStreamWriter],
+                 source: str = "socket", order: str = "arrived_at", multiple: int = 1) -> None:
+    """Pass the lines of one source through the query that ``start`` makes of them."""
+    replay(spark, table_path(folder, "text_lines"), order, base, lambda lines: start(lines.where(F.col("source") == source)),
+           multiple=multiple, restart=source == "receiver")
 
 
 def words_per_batch(length: str, time: str = "arrived_at", text: str = "value") -> Callable[[DataFrame, int], DataFrame]:
@@ -50,21 +51,18 @@ def stream_socket_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of each 5-second arrival batch, no carry-over; prints 10 rows in each trigger."""
     base = run_dir(spark, "socket_word_count")
     write = write_batches(f"{base}/out", words_per_batch("5 seconds"), preview=10)
-    replay(socket_lines(spark, folder), "line_id", base, lambda lines: lines.writeStream.foreachBatch(write))
+    replay_lines(spark, folder, base, lambda lines: lines.writeStream.foreachBatch(write))
     return added_counts(spark, f"{base}/out")
 
 
 def stream_receiver_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines from the offset-tracking source, counted per 5-second batch; prints up to 100 rows in each trigger.
+    """Lines tracked by their id, counted per 5-second batch; prints up to 100 rows in each trigger.
 
-    The query stops several times on the way and resumes after the last committed line.
+    The query stops on the way and resumes after the last committed line.
     """
-    path, base = table_path(folder, "text_lines"), run_dir(spark, "receiver_word_count")
-    low, high = key_range(path, "line_id") or (0, 0)
+    base = run_dir(spark, "receiver_word_count")
     write = write_batches(f"{base}/out", words_per_batch("5 seconds"), preview=100)
-    for run in range(1, RECEIVER_RUNS + 1):
-        lines = ordered_table_stream(spark, path, "line_id", until=low + (high - low) * run // RECEIVER_RUNS)
-        run_until_caught_up(lines.where("source = 'receiver'").writeStream.foreachBatch(write), f"{base}/checkpoint")
+    replay_lines(spark, folder, base, lambda lines: lines.writeStream.foreachBatch(write), "receiver", "line_id")
     return added_counts(spark, f"{base}/out")
 
 
@@ -72,12 +70,15 @@ def stream_transform_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Each trigger's rows transformed as an ordinary table by the batch word count, per 3 seconds."""
     base = run_dir(spark, "transform_word_count")
     write = write_batches(f"{base}/out", words_per_batch("3 seconds"))
-    replay(socket_lines(spark, folder), "line_id", base, lambda lines: lines.writeStream.foreachBatch(write))
+    replay_lines(spark, folder, base, lambda lines: lines.writeStream.foreachBatch(write))
     return added_counts(spark, f"{base}/out")
 
 
 def stream_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Cumulative count per token over all lines so far; every word is emitted in each trigger."""
+    """Cumulative count per token over all lines so far; every word is emitted in each trigger.
+
+    A trigger takes whole 3-second batches.
+    """
     base = run_dir(spark, "running_word_count")
 
     def totals(lines: DataFrame):
@@ -85,7 +86,7 @@ def stream_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
         counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
         return counts.writeStream.outputMode("complete").foreachBatch(write_batches(f"{base}/out"))
 
-    replay(socket_lines(spark, folder), "line_id", base, totals)
+    replay_lines(spark, folder, base, totals, multiple=3_000_000)
     return read_latest_batch(spark, f"{base}/out", "word string, count bigint")
 
 
@@ -106,7 +107,7 @@ def hopping_counts(lines: DataFrame) -> DataFrame:
 def updated_windows(spark: SparkSession, folder: str, name: str, counts: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each window's last count, from triggers that write the windows they changed."""
     base = run_dir(spark, name)
-    replay(socket_lines(spark, folder), "line_id", base, lambda lines: counts(lines).writeStream.outputMode("update")
+    replay_lines(spark, folder, base, lambda lines: counts(lines).writeStream.outputMode("update")
            .foreachBatch(write_batches(f"{base}/out")))
     return read_latest_per_key(spark, f"{base}/out", WINDOW_COUNT_SCHEMA, ["window_end", "word"])
 
@@ -136,7 +137,7 @@ def stream_preview_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFr
         return lines.select(F.window("arrived_at", "5 seconds").start.alias("batch_start"), "line_id", "value")
 
     base = run_dir(spark, "preview_rows")
-    replay(socket_lines(spark, folder), "line_id", base, lambda lines: stamped(lines).writeStream
+    replay_lines(spark, folder, base, lambda lines: stamped(lines).writeStream
            .foreachBatch(write_batches(f"{base}/out", first_rows)))
     # A 5-second batch cut across triggers keeps its n smallest over all parts.
     return first_rows(read_all_batches(spark, f"{base}/out", "batch_start timestamp, line_id bigint, value string"))

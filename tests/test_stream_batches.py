@@ -13,12 +13,14 @@ T0 = datetime.datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def test_rows_arrive_in_order_over_a_restart(spark, tmp_path):
-    rows = spark.range(40).selectExpr("39 - id AS id")
-    seen = []
-    replay(rows, "id", str(tmp_path), lambda stream: stream.writeStream.foreachBatch(
-        lambda batch, number: seen.append((number, sorted(r.id for r in batch.collect())))), restart=True)
+    path, seen = str(tmp_path / "rows"), []
+    spark.range(40).selectExpr("if(id = 0, null, 39 - id) AS id").repartition(3).write.parquet(path)
+    replay(spark, path, "id", str(tmp_path), lambda stream: stream.writeStream.foreachBatch(
+        lambda batch, number: seen.append((number, sorted((r.id for r in batch.collect()), key=str)))), restart=True)
     assert [number for number, _ in seen] == list(range(len(seen))) and len(seen) >= 3
-    assert [i for _, ids in seen for i in ids] == list(range(40))
+    assert None in seen[0][1] and {i for i in seen[0][1] if i is not None} == set(range(len(seen[0][1]) - 1))
+    assert sorted(i for _, ids in seen for i in ids if i is not None) == list(range(39))
+    assert max(i for i in seen[-2][1]) < min(seen[-1][1])
 
 
 def test_one_queued_batch_per_trigger(spark, tmp_path):
@@ -27,8 +29,8 @@ def test_one_queued_batch_per_trigger(spark, tmp_path):
         "value": [2**31 - 1, 4, None, 5, None]}, pa.schema([
             ("batch_no", pa.int64()), ("seq", pa.int32()), ("enqueued_at", pa.timestamp("us", tz="UTC")), ("value", pa.int32())]))
     taken = []
-    replay(queue.queued_numbers(spark, str(tmp_path)), "batch_no", str(tmp_path / "run"), lambda rows: rows.writeStream
-           .foreachBatch(lambda batch, _: taken.append({r.batch_no for r in batch.collect()})), whole=True)
+    replay(spark, str(tmp_path / "queue_numbers.parquet"), "batch_no", str(tmp_path / "run"), lambda rows: rows.writeStream
+           .foreachBatch(lambda batch, _: taken.append({r.batch_no for r in batch.collect()})), each=True)
     assert taken == [{2}, {3}, {10}]
     assert {tuple(r) for r in queue.stream_queue_batch_sum(spark, str(tmp_path)).collect()} == {(2, 4), (10, 2**31 + 4)}
 
