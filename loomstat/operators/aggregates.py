@@ -8,11 +8,11 @@ physical layout.  Both levels are ordinary hash aggregates with map-side partial
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomstat.operators.positional import running_total
+
 
 def positional_bucket(position: Column, count: Column, buckets: int) -> Column:
     """The bucket that slicing n rows into ``buckets`` equal runs gives a 0-based position.
@@ -41,19 +41,29 @@ def sum_of_bucket_extrema(df: DataFrame, key: str, bucket: str, value: str) -> D
                                        F.sum("_lo").cast("bigint").alias("min_sum"))
 
 
-def sorted_values(df: DataFrame, key: Sequence[str], value: str, out: str = "vals",
-                  count_col: str = "value_count") -> DataFrame:
-    """All values of each key, duplicates kept, ascending.
+PIECE_VALUES = 1 << 20
+
+
+def sorted_values(df: DataFrame, key: str, value: str, out: str = "vals", count_col: str = "value_count",
+                  piece_values: int = PIECE_VALUES) -> DataFrame:
+    """All values of each key, duplicates kept, ascending, in lists of at most ``piece_values``.
 
-    Values are first counted per (key, value), so repeated values cross the shuffle once per
-    map task; the list is expanded from the sorted distinct values at the end.
+    A key has one row for each full list and one for the rest, each with the key's total count; the lists follow one
+    another in value, so no task holds a whole group.  Values are first counted per (key, value), and a value that
+    repeats very often is cut over lists by its count alone.
     """
-    distinct = df.where(F.col(value).isNotNull()).groupBy(*key, value).agg(F.count(F.lit(1)).alias("_c"))
-    grouped = distinct.groupBy(*key).agg(
-        F.sum("_c").cast("bigint").alias(count_col),
-        F.array_sort(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_c").alias("c")))).alias("_vc"))
-    return grouped.select(*key, count_col,
-                          F.flatten(F.transform("_vc", lambda x: F.array_repeat(x["v"], x["c"].cast("int")))).alias(out))
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    placed = running_total(counts, value, "_c", key, "_before")
+    after = F.col("_before") + F.col("_c")
+    first, last = F.floor(F.col("_before") / piece_values), F.floor((after - 1) / piece_values)
+    parts = placed.select(key, value, "_before", after.alias("_after"), F.explode(F.sequence(first, last)).alias("_piece"))
+    begin = F.col("_piece") * piece_values
+    inside = F.least("_after", begin + piece_values) - F.greatest("_before", begin)
+    lists = parts.groupBy(key, "_piece").agg(F.array_sort(F.collect_list(
+        F.struct(F.col(value).alias("v"), inside.cast("int").alias("c")))).alias("_vc"))
+    totals = placed.groupBy(F.col(key).alias("_key")).agg(F.sum("_c").cast("bigint").alias(count_col))
+    return lists.join(totals, F.col(key).eqNullSafe(F.col("_key"))).select(
+        key, count_col, F.flatten(F.transform("_vc", lambda x: F.array_repeat(x["v"], x["c"]))).alias(out))
 
 
 def fold_concat(df: DataFrame, value: str, order: str, bucket: str, seed: str, out: str = "folded") -> DataFrame:

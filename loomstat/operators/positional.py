@@ -60,3 +60,22 @@ def zip_within_bucket(left: DataFrame, right: DataFrame, bucket: str, left_order
     a = row_index(left, left_order, position_col, group=[bucket])
     b = row_index(right, right_order, position_col, group=[bucket])
     return a.join(b, [bucket, position_col], "inner")
+
+
+def running_total(df: DataFrame, order: str, amount: str, group: str, out: str = "before") -> DataFrame:
+    """Add the sum of ``amount`` over all earlier rows of the group, for rows unique in (group, order).
+
+    A group spreads over as many range partitions as it needs: each adds up its own rows, and starts from the sum of
+    the partitions before it.
+    """
+    work_root(df.sparkSession)
+    keys = [F.col(group), F.col(order)]
+    ranged = (df.repartitionByRange(range_partitions(df), *keys).withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    so_far = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy(group, "_pid").agg(F.sum(amount).alias("_sum")).select(
+        F.col(group).alias("_group"), F.col("_pid").alias("_run"), F.coalesce(F.sum("_sum").over(so_far), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("_pid", group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranged.withColumn("_inside", F.coalesce(F.sum(amount).over(inside), F.lit(0)))
+    same = (F.col("_pid") == F.col("_run")) & F.col(group).eqNullSafe(F.col("_group"))
+    return placed.join(starts, same).select(*df.columns, (F.col("_start") + F.col("_inside")).alias(out))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.text import field, matches, parse_utc_timestamp, split_keep_empty, strip_one_cr, utc_day
 from loomstat.operators.positional import row_index
+from loomstat.operators.relational import subtract_rows
 from loomstat.operators.ranking import top_k, top_n_per_group
 from loomstat.operators.sampling import poisson_sample
 from loomstat.operators.sequence import step_counts, steps_and_visits
@@ -302,12 +303,11 @@ def top_category_actions(spark: SparkSession, folder: str) -> DataFrame:
 def clicks_of_users_without_orders(actions: DataFrame) -> DataFrame:
     """Click lines of users with no order line, every such line kept.
 
-    The right side is one row per ordering user; adaptive execution broadcasts it when it
-    is small and otherwise splits a skewed user's partition of the left side.
+    The ordering users are stored first, so that a skewed user's clicks can be split in the join.
     """
     left = actions.where(F.col("click_category_id").isNotNull()).select("record_id", "user_id")
-    buyers = actions.where(F.col("order_category_ids").isNotNull()).select("user_id").distinct()
-    return left.join(buyers, "user_id", "left_anti").select("record_id", "user_id")
+    buyers = actions.where(F.col("order_category_ids").isNotNull()).select("user_id")
+    return subtract_rows(left, buyers, ["user_id"])
 
 
 def clickers_without_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,9 +34,12 @@ def queue_value_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def queue_values_by_parity(spark: SparkSession, folder: str) -> DataFrame:
-    """Values grouped by ``value % 2`` (sign of the value kept: -1, 0 or 1), sorted."""
+    """Values grouped by ``value % 2`` (sign of the value kept: -1, 0 or 1), sorted.
+
+    A remainder with more than about a million values has several rows, each with the next piece of its list.
+    """
     df = _numbers(spark, folder).select((F.col("value") % 2).cast("int").alias("remainder"), "value")
-    return sorted_values(df, ["remainder"], "value").select("remainder", "value_count", "vals")
+    return sorted_values(df, "remainder", "value").select("remainder", "value_count", "vals")
 
 
 _SQUARE_SCHEMA = T.StructType([T.StructField("batch_no", T.LongType()), T.StructField("seq", T.IntegerType()),

@@ -103,10 +103,22 @@ def test_fold_and_positional_buckets(spark):
 
 def test_sorted_values_keeps_duplicates(spark):
     df = spark.createDataFrame([(1, 5), (1, 3), (1, 5), (0, 2), (0, None)], "k int, v int")
-    got = {r.k: (r.value_count, r.vals) for r in sorted_values(df, ["k"], "v").collect()}
+    got = {r.k: (r.value_count, r.vals) for r in sorted_values(df, "k", "v").collect()}
     assert got == {1: (3, [3, 5, 5]), 0: (1, [2])}
 
 
+def test_sorted_values_come_in_bounded_pieces(spark):
+    values = {0: [7] * 95 + list(range(40)), 1: [3], None: [2, 2, 1]}
+    df = spark.createDataFrame([(k, v) for k, of_key in values.items() for v in of_key], "k int, v int").repartition(5)
+    rows = sorted_values(df, "k", "v", piece_values=10).collect()
+    for k, of_key in values.items():
+        pieces = sorted(r.vals for r in rows if r.k == k)
+        assert {r.value_count for r in rows if r.k == k} == {len(of_key)}
+        assert sorted(map(len, pieces)) == sorted([10] * (len(of_key) // 10) + [len(of_key) % 10] * (len(of_key) % 10 > 0))
+        assert sorted(v for piece in pieces for v in piece) == sorted(of_key)
+        assert all(a[-1] <= b[0] for a, b in zip(pieces, pieces[1:]))
+
+
 def test_poisson_sample_is_reproducible_and_layout_free(spark):
     n = 20000
     df = spark.range(n).select(F.col("id").alias("k"))
