@@ -1,78 +1,68 @@
-"""The user visit log as a stream: typed ingest with repeat suppression, live category ranking.
+"""The user visit log as a stream: typed ingest without repeats, live category ranking, open orders.
 
-Lines arrive in order of ``ingested_at`` (then ``record_id``).  Validation and typing are
-those of the batch ingest.  A repeat of an accepted line is dropped when it arrives at most
-three days after the copy that was kept, and kept as a new row otherwise; this rule is keyed
-state per line text with an event-time timeout, so the state holds only texts seen in the
-last three days of the watermark.  Rejected lines pass through without state.
-
-Each micro-batch writes its typed rows and rejects into its own folder (overwrite, so a
-replayed batch cannot duplicate rows).  The running category counts are carried from batch to
-batch in per-batch totals tables next to the checkpoint, so a restart continues from them.
+Lines arrive in order of ``ingested_at``.  Validation and typing are those of the batch ingest.  A repeat of an
+accepted line is dropped when it arrives at most three days after the copy that was kept, and kept as a new row
+otherwise.  What was kept is a stored table, one folder for each micro-batch; a batch is joined with those of the last
+three days.  Everything is written with overwrite into the batch's own folder, so a batch that runs again after a
+failure replaces its earlier attempt.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import IntegerType
 
-from loomstat.plans.actions import ACTION_COLUMNS, category_counts, rank_categories, tag_action_lines, typed_columns
+from loomstat.plans.actions import (ACTION_COLUMNS, category_counts, rank_categories, tag_action_lines, typed_columns)
 from loomstat.session import run_dir
 from loomstat.sources.tables import table_path
 from loomstat.streaming.replay import replay
-from loomstat.streaming.sinks import batch_folder, written_batches
+from loomstat.streaming.sinks import batch_folder, read_latest_per_key, write_batches, written_batches
 
 REPEAT_WINDOW_US = 3 * 24 * 3600 * 1_000_000
-WATERMARK_DELAY = "1 hour"
-_REJECT_PREFIX = "\u0000"
-REJECT_GROUPS = 1024
-_FIRST_SEEN_SCHEMA = "record_id bigint, line string, text string, reason string, ingested_at timestamp"
-_FIRST_SEEN_COLUMNS = ["record_id", "line", "text", "reason", "ingested_at"]
-_STATE_SCHEMA = "kept_at_us bigint"
-
-
-def _first_seen(key, frames, state):
-    """Keep an accepted line unless its text was kept less than the window earlier."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = list(frames)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if rows.empty:
-        return
-    if key[0].startswith(_REJECT_PREFIX):
-        yield rows[_FIRST_SEEN_COLUMNS]
-        return
-    if len(rows) > 1:  # most texts come once
-        rows = rows.sort_values(["arrived_us", "record_id"], kind="stable")
-    before = last = state.get[0] if state.exists else None
-    keep = []
-    for at in rows["arrived_us"].tolist():
-        keep.append(last is None or at - last > REPEAT_WINDOW_US)
-        last = at if keep[-1] else last
-    if last != before:
-        state.update((last,))
-    state.setTimeoutTimestamp((last + REPEAT_WINDOW_US) // 1000 + 1)
-    if any(keep):
-        yield rows.loc[keep, _FIRST_SEEN_COLUMNS]
-
-
-def deduplicated_lines(lines: DataFrame) -> DataFrame:
-    """Tagged lines with repeats of kept texts inside the window removed."""
-    tagged = tag_action_lines(lines, keep=("ingested_at",))
-    # Rejected lines need no state: they travel in a bounded number of pass-through groups.
-    key = F.when(F.col("reason").isNull(), F.col("text")).otherwise(
-        F.concat(F.lit(_REJECT_PREFIX), F.pmod(F.col("record_id"), F.lit(REJECT_GROUPS)).cast("string")))
-    return (tagged.withWatermark("ingested_at", WATERMARK_DELAY).withColumn("_key", key)
-            .withColumn("arrived_us", F.unix_micros("ingested_at"))  # free of the session's time zone
-            .groupBy("_key")
-            .applyInPandasWithState(_first_seen, _FIRST_SEEN_SCHEMA, _STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+_LINE_SCHEMA = "record_id bigint, line string, text string, reason string, ingested_at timestamp"
+_LINE_COLUMNS = ["record_id", "line", "text", "reason", "ingested_at"]
+
+
+def arrived() -> Column:
+    """Time of arrival in microseconds, free of the session's time zone."""
+    return F.unix_micros("ingested_at")
+
+
+def later_than(waiting: DataFrame, kept: DataFrame) -> DataFrame:
+    """Lines without an equal one in ``kept`` in the three days before them."""
+    last = kept.select("text", arrived().alias("kept_at")).groupBy("text").agg(F.max("kept_at").alias("kept_at"))
+    return waiting.join(last, "text", "left").where(
+        F.col("kept_at").isNull() | (arrived() - F.col("kept_at") > REPEAT_WINDOW_US)).select(*_LINE_COLUMNS)
+
+
+def first_arrivals(lines: DataFrame, batch_id: int, store: str) -> DataFrame:
+    """A batch's rejected lines, and its accepted ones without repeats; stored in the batch's folder under ``store``.
+
+    Of equal lines the earliest is kept, which rules out all within three days of it; what is left takes another
+    round.  So rounds are as many as the batch has stretches of three days, at most, and usually one.
+    """
+    spark = lines.sparkSession
+    tagged = tag_action_lines(lines, keep=("ingested_at",)).select(*_LINE_COLUMNS).persist()
+    waiting, parts = tagged.where("reason is null"), [tagged.where("reason is not null")]
+    oldest = tagged.agg(F.min(arrived())).first()[0]
+    if oldest is not None and any(earlier < batch_id for earlier in written_batches(spark, store)):
+        before = spark.read.schema(_LINE_SCHEMA + ", batch_id int").parquet(store).where(F.col("batch_id") < batch_id)
+        since = F.timestamp_micros(F.lit(oldest - REPEAT_WINDOW_US))
+        waiting = later_than(waiting, before.where((F.col("ingested_at") >= since) & F.col("reason").isNull()))
+    while not waiting.isEmpty():
+        path = f"{store}-rounds/{batch_id}-{len(parts)}"
+        first = waiting.groupBy("text").agg(F.min(F.struct("ingested_at", "record_id", "line")).alias("first"))
+        (first.select("first.record_id", "first.line", "text", F.lit(None).cast("string").alias("reason"), "first.ingested_at")
+         .write.mode("overwrite").parquet(path))
+        parts.append(spark.read.schema(_LINE_SCHEMA).parquet(path))
+        waiting = later_than(waiting, parts[-1])
+    reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(batch_folder(store, batch_id))
+    tagged.unpersist()
+    return spark.read.schema(_LINE_SCHEMA).parquet(batch_folder(store, batch_id))
 
 
 def _typed_or_rejected(batch: DataFrame) -> DataFrame:
@@ -83,8 +73,11 @@ def _typed_or_rejected(batch: DataFrame) -> DataFrame:
 
 def _replay_log(spark: SparkSession, folder: str, base: str, write: Callable[[DataFrame, int], None]) -> None:
     """Pass the log through the repeat rule in order of arrival, with a restart on the way."""
+    def new_lines(batch: DataFrame, batch_id: int) -> None:
+        write(first_arrivals(batch, batch_id, f"{base}/lines"), batch_id)
+
     replay(spark, table_path(folder, "action_log"), "ingested_at", base,
-           lambda lines: deduplicated_lines(lines).writeStream.foreachBatch(write), ["record_id", "ingested_at", "line"], restart=True)
+           lambda lines: lines.writeStream.foreachBatch(new_lines), ["record_id", "ingested_at", "line"], restart=True)
 
 
 def stream_action_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +90,7 @@ def stream_action_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
          .parquet(batch_folder(out, batch_id)))
 
     _replay_log(spark, folder, base, write)
-    empty = _typed_or_rejected(spark.createDataFrame([], _FIRST_SEEN_SCHEMA))
+    empty = _typed_or_rejected(spark.createDataFrame([], _LINE_SCHEMA))
     if not written_batches(spark, out):
         return empty.select(*ACTION_COLUMNS)
     schema = empty.schema.add("batch_id", IntegerType())
@@ -127,3 +120,34 @@ def stream_category_top10(spark: SparkSession, folder: str) -> DataFrame:
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(batch_folder(top_dir, ids[-1]))
+
+
+ORDER_SCHEMA = "user_id string, product_id string, ordered_at timestamp, paid_at timestamp"
+
+
+def latest_orders(lines: DataFrame) -> DataFrame:
+    """Per user and product, when it was last ordered and last paid for.  Repeated lines change nothing."""
+    def events(ids: Column, kind: str) -> Column:
+        return F.transform(F.coalesce(ids, F.array().cast("array<string>")),
+                           lambda p: F.struct(p.alias("product_id"), F.lit(kind).alias("kind")))
+
+    accepted = tag_action_lines(lines).where("reason is null").select(*typed_columns(F.col("text")))
+    happened = accepted.select("user_id", "action_time", F.explode(F.concat(
+        events(F.col("order_product_ids"), "order"), events(F.col("pay_product_ids"), "pay"))).alias("e"))
+    times = [F.max(F.when(F.col("e.kind") == kind, F.col("action_time"))).alias(name)
+             for kind, name in (("order", "ordered_at"), ("pay", "paid_at"))]
+    return happened.groupBy("user_id", "e.product_id").agg(*times)
+
+
+def stream_unpaid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that users ordered and have not paid for since; each trigger writes and prints the pairs it changed.
+
+    The latest times are the stream's state and never expire, so a line counts however late it comes.
+    """
+    base = run_dir(spark, "unpaid_orders")
+    replay(spark, table_path(folder, "action_log"), "ingested_at", base,
+           lambda lines: latest_orders(lines).writeStream.outputMode("update").foreachBatch(write_batches(f"{base}/out", preview=10)),
+           ["record_id", "ingested_at", "line"], restart=True)
+    latest = read_latest_per_key(spark, f"{base}/out", ORDER_SCHEMA, ["user_id", "product_id"])
+    return latest.where("ordered_at is not null and (paid_at is null or ordered_at > paid_at)").select(
+        "user_id", "product_id", "ordered_at")

@@ -49,6 +49,10 @@ def write_batches(out: str, transform: Callable[[DataFrame, int], DataFrame] | N
 
 
 STATE_PARTITION_BYTES = 64 << 20
+# State larger than memory: an embedded store on local disk, of which checkpoints get the changes only.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
 
 def _input_bytes(spark: SparkSession, path: str) -> int:
@@ -75,15 +79,17 @@ def run_until_caught_up(writer, checkpoint: str, input_path: str | None = None)
     from the input's size; a restarted query keeps the count stored in its checkpoint.
     """
     spark = SparkSession.getActiveSession()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key) if (spark and input_path) else None
-    if previous is not None:
-        spark.conf.set(key, str(state_partitions(spark, input_path)))
+    settings = dict(STATE_ON_DISK)
+    if input_path:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions(spark, input_path))
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         query = writer.option("checkpointLocation", checkpoint).start()
     finally:
-        if previous is not None:
-            spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     try:
         query.processAllAvailable()
     finally:
