@@ -37,16 +37,25 @@ _ARROW_OUT = pa.schema([pa.field(f.name, pa.int32() if isinstance(f.dataType, T.
                                  else pa.string()) for f in _OUT.fields])
 
 
+def _added(total: pa.Table | None, new: pa.Table) -> pa.Table:
+    """Counts of distinct rows, with those of ``new`` added."""
+    keys = new.column_names
+    counts = new.group_by(keys).aggregate([([], "count_all")]).rename_columns([*keys, "n"])
+    if total is None:
+        return counts
+    return pa.concat_tables([total, counts]).group_by(keys).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
+
+
 def _partition_steps(batches):
     pid = TaskContext.get().partitionId()
-    pieces, values = [], []
+    steps = visits = None  # counts so far: memory follows the distinct values, not the rows
     first = None
     prev = None  # last (group, value) of the previous batch
     for batch in batches:
         if batch.num_rows == 0:
             continue
         g, v = batch.column(0), batch.column(1)
-        values.append(pa.table({"v": v}))
+        visits = _added(visits, pa.table({"v": v}))
         if first is None:
             first = (g[0].as_py(), v[0].as_py())
         if prev is not None:
@@ -54,13 +63,11 @@ def _partition_steps(batches):
             v = pa.concat_arrays([pa.array([prev[1]], pa.string()), v])
         m = len(g)
         same = pc.equal(g.slice(1), g.slice(0, m - 1))
-        pieces.append(pa.table({"f": pc.filter(v.slice(0, m - 1), same),
-                                "t": pc.filter(v.slice(1), same)}))
+        steps = _added(steps, pa.table({"f": pc.filter(v.slice(0, m - 1), same),
+                                        "t": pc.filter(v.slice(1), same)}))
         prev = (g[m - 1].as_py(), v[m - 1].as_py())
     if first is None:
         return
-    steps = pa.concat_tables(pieces).group_by(["f", "t"]).aggregate([([], "count_all")])
-    visits = pa.concat_tables(values).group_by(["v"]).aggregate([([], "count_all")])
     n, m = steps.num_rows, visits.num_rows
 
     def col(table, name, typ):
@@ -72,7 +79,7 @@ def _partition_steps(batches):
         pa.array([pid] * (n + m + 1), pa.int32()),
         pa.concat_arrays([col(steps, "f", pa.string()), col(visits, "v", pa.string()), none_s]),
         pa.concat_arrays([col(steps, "t", pa.string()), pa.nulls(m, pa.string()), none_s]),
-        pa.concat_arrays([col(steps, "count_all", pa.int64()), col(visits, "count_all", pa.int64()),
+        pa.concat_arrays([col(steps, "n", pa.int64()), col(visits, "n", pa.int64()),
                           pa.array([None], pa.int64())]),
         pa.array([None] * (n + m) + [first[0]], pa.string()),
         pa.array([None] * (n + m) + [first[1]], pa.string()),

@@ -1,11 +1,12 @@
-"""What single users do over the whole visit log: category profiles, and products that would suit them."""
+"""What single users do over the whole visit log: category profiles, products that would suit them, and coming back."""
 
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomstat.functions.text import utc_day
 from loomstat.operators.positional import row_index
 from loomstat.operators.ranking import top_n_per_group
 from loomstat.plans.actions import load_actions
@@ -100,3 +101,21 @@ def product_suggestions(actions: DataFrame, count: int = SUGGESTIONS) -> DataFra
 
 def user_product_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return product_suggestions(load_actions(spark, folder))
+
+
+def retention(actions: DataFrame) -> DataFrame:
+    """Of the users who first came on a day, how many came again so many days later.
+
+    A user is reduced to the set of their active days, in one aggregation.
+    """
+    users = actions.groupBy("user_id").agg(F.collect_set(utc_day(F.col("action_time"))).alias("days"))
+    visits = users.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+    counts = visits.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_no")).agg(F.count("*").alias("active_users"))
+    cohort = Window.partitionBy("cohort_day")  # one row for each later day
+    sizes = counts.withColumn("cohort_size", F.max(F.when(F.col("day_no") == 0, F.col("active_users"))).over(cohort))
+    return sizes.select("cohort_day", "day_no", "cohort_size", "active_users",
+                        (F.col("active_users") / F.col("cohort_size")).alias("share"))
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return retention(load_actions(spark, folder))

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from loomstat.plans.actions import load_actions
-from loomstat.plans.users import category_profiles, product_suggestions
+from loomstat.plans.users import category_profiles, product_suggestions, retention
 
 
 def test_category_profiles(spark, sf001):
@@ -42,3 +42,15 @@ def test_few_products_are_suggested_whole(spark):
     rows = [("a", "x"), ("a", "y"), ("b", "y"), ("c", "z"), ("d", None)]
     found = product_suggestions(spark.createDataFrame(rows, "user_id string, click_product_id string")).collect()
     assert {(r.user_id, r.product_id) for r in found} == {("a", "z"), ("b", "x"), ("b", "z"), ("c", "x"), ("c", "y")}
+
+
+def test_retention(spark, sf001):
+    actions, days = load_actions(spark, sf001), defaultdict(set)
+    for r in actions.selectExpr("user_id", "unix_seconds(action_time) DIV 86400 AS day").collect():
+        days[r.user_id].add(r.day)
+    sizes = Counter(min(of_user) for of_user in days.values())
+    counts = Counter((min(of_user), day - min(of_user)) for of_user in days.values() for day in of_user)
+    rows = retention(actions).selectExpr("unix_date(cohort_day) AS first", "*").collect()
+    assert {(r.first, r.day_no): (r.cohort_size, r.active_users, r.share) for r in rows} == {
+        key: (sizes[key[0]], n, n / sizes[key[0]]) for key, n in counts.items()}
+    assert len(rows) == len(counts)
