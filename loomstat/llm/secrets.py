@@ -2,8 +2,9 @@
 
 Known forms (keyword assignments, access keys, long hexadecimal strings) are matched by pattern.
 Beyond these, text is read as name-literal pairs: ``name = "literal"``, ``name: literal``,
-``"name" => 'literal'`` and the like, also with a type as in ``name: str = "literal"``.  A pair whose value is the name of an earlier pair takes over
-that pair's literal.  A literal is reported when the name it ends up under is sensitive enough for
+``"name" => 'literal'`` and the like, also with a type as in ``name: str = "literal"``, with string prefixes, triple
+quotes, literals joined by a sign, and as ``<name>literal</name>``.  A pair whose value is the name of an earlier pair
+takes over that pair's literal.  A literal is reported when the name it ends up under is sensitive enough for
 how random the literal looks.
 """
 
@@ -35,9 +36,14 @@ TYPE = (r"""(?:&'\w++[ \t]++|[&*]|\[\]|(?:mut|dyn|readonly)[ \t]++)*+[A-Za-z_]\w
 TYPED = rf"({TYPE})[ \t]*+:?=(?![=>])"
 PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]{0,2}"""
                   rf"(?:(?:[?!]?[ \t]*+:[ \t]*+|[ \t]++(?=(?:string|\[\]byte)\b)){TYPED}|[ \t]*+(?::=|=>|[:=]))[ \t]*+"
-                  r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"'(){}\[\],;]+))""", re.ASCII)
+                  r"""(?:(?:[rbufRBUFL]{1,2}|[@$])(?=["']))?+(?:\"""((?:[^"\\]|\\.|"(?!""))*+)\"""|\'\'\'((?:[^'\\]|\\.|'(?!''))*+)\'\'\'"""
+                  r"""|"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'(){}\[\],;]++))""", re.ASCII | re.DOTALL)
+NAME, KIND, BARE = 1, 2, 7  # groups of a pair: its name, what may be a type, a value without quotes
+MORE = re.compile(r"""["']\s*+[+.&]?\s*+["']([^"'\\\n]++)(?=["'])""")  # the next part of a joined literal
+ELEMENT = re.compile(r"<([A-Za-z_][\w.:-]*+)(?:\s[^<>]*+)?>([^<>\n]++)</")
+IN_ADDRESS = re.compile(r"://[^\s:/@\"'<>]++:([^\s/@\"'<>]{4,}+)@")
 DECLARED = re.compile(TYPED, re.ASCII)
-ANY_SIGN = r"[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
+ANY_SIGN = r"[:=]|</|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 # How strongly a part of a name says that its value is secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "credential": 0.9,
@@ -63,7 +69,7 @@ def sensitivity(name: str) -> float:
 
 def may_hold_words(name: str) -> bool:
     """Whether a name says by one of its parts alone that its value is secret, so that the value may be a phrase."""
-    return any(SENSITIVE.get(part.lower()) == 1.0 for part in NAME_PARTS.findall(name))
+    return any(SENSITIVE.get(part.lower(), 0.0) >= 0.9 for part in NAME_PARTS.findall(name))
 
 
 def randomness(literal: str, phrase: bool = False) -> float:
@@ -79,24 +85,40 @@ def randomness(literal: str, phrase: bool = False) -> float:
 
 
 def assigned_literals(text: str) -> Iterator[Span]:
-    """Literals that end up under a sensitive name."""
+    """Literals that end up under a sensitive name, and passwords in addresses."""
     literals: dict[str, tuple[str, int, int]] = {}
     reported = set()
+
+    def judged(under: str, *parts: tuple[str, int, int]) -> Iterator[Span]:
+        """The parts of a literal, if the whole of it is secret under this name."""
+        score = sensitivity(under) * randomness("".join(part for part, _, _ in parts), may_hold_words(under))
+        for _, start, end in parts if score >= LEAST_SCORE else ():
+            if (start, end) not in reported:
+                reported.add((start, end))
+                yield Span("literal", start, end, start, round(score, 4))
+
     for pair in PAIR.finditer(text):
-        name, kind, group = pair[1], pair[2] or "", pair.lastindex
+        name, kind, group = pair[NAME], pair[KIND] or "", pair.lastindex
         value = (pair[group], *pair.span(group))
-        if group == 5 and value[0].rstrip(".") in literals:
-            value = literals[value[0].rstrip(".")]
+        parts = [value]
+        if group == BARE:
+            if text[pair.end():pair.end() + 1] in ("[", "("):  # a call or a lookup, no literal
+                continue
+            value = literals.get(value[0].rstrip("."), value)
+            parts = [value]
+        else:
+            while (more := MORE.match(text, parts[-1][2])) and len(parts) < 100:
+                parts.append((more[1], *more.span(1)))
         literals[name] = value
         # In "label: name = literal" the name stands where a type would, and "name: value = ..." may be no type.
-        readings = [(max(name, kind, key=sensitivity), value)]
+        yield from judged(max(name, kind, key=sensitivity), *parts)
         if any(c.isdigit() for c in kind):
-            readings.append((name, (kind, *pair.span(2))))
-        for under, (literal, start, end) in readings:
-            score = sensitivity(under) * randomness(literal, may_hold_words(under))
-            if score >= LEAST_SCORE and (start, end) not in reported:
-                reported.add((start, end))
-                yield Span("literal", start, end, start, round(score, 4))
+            yield from judged(name, (kind, *pair.span(KIND)))
+    for element in ELEMENT.finditer(text):
+        yield from judged(element[1], (element[2], *element.span(2)))
+    for address in IN_ADDRESS.finditer(text):
+        if address.span(1) not in reported and address[1] != REPLACEMENT:
+            yield Span("literal", *address.span(1), address.start(1), 1.0)
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -137,16 +159,18 @@ def scan_secrets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .withColumnRenamed("id", id_col)
 
 
-def is_type(text: str, span: Span) -> bool:
-    """Whether a keyword assignment has only met the type of a declaration, such as String in ``password: String = ...``."""
+def is_code(text: str, span: Span) -> bool:
+    """Whether a keyword assignment has only met a type, as in ``password: String = ...``, or a call or lookup in code."""
+    if span.kind == "assign" and text[span.end:span.end + 1] in ("[", "(") and text[span.value - 1] not in "\"'":
+        return True
     declared = span.kind == "assign" and text[span.start:span.value].rstrip().endswith(":") and DECLARED.match(text, span.value)
     return bool(declared) and not any(c.isdigit() for c in declared[1])
 
 
 def redact(text: str) -> str:
-    """The text with every secret value replaced; overlapping ones count as one.  Names of types stay."""
+    """The text with every secret value replaced; overlapping ones count as one.  Types, calls and lookups in code stay."""
     parts, done = [], 0
-    for start, end in sorted((span.value, span.end) for span in find_secrets(text) if not is_type(text, span)):
+    for start, end in sorted((span.value, span.end) for span in find_secrets(text) if not is_code(text, span)):
         if start >= done:
             parts += [text[done:start], REPLACEMENT]
         done = max(done, end)

@@ -148,7 +148,21 @@ def test_secrets_in_typed_and_aligned_declarations(before, after):
     assert secrets.redact(clean) == clean
 
 
-@pytest.mark.parametrize("part", ["x string<", "x: a[", "a: b<c<d<", 'a="', "a: x|"])
+@pytest.mark.parametrize("text", [
+    'db_pwd = b"{}"', 'password = f"{}"', 'password = """{}"""', "db_pwd = '''{}'''", 'password = "q7Rk" + "{}"', "<password>{}</password>",
+    "postgres://admin:{}@db.example/x", 'token="abc def {}"'])
+def test_secrets_in_more_syntax(text):
+    clean = secrets.redact(text.format("q7Rk2Lm9Xw"))  # made up for the test
+    assert "q7Rk" not in clean and "abc" not in clean and secrets.REPLACEMENT in clean
+    assert secrets.redact(clean) == clean
+
+
+@pytest.mark.parametrize("text", ['password = os.environ["DB_PASSWORD"]', "token: get_token(user)", "<b>password</b>", "http://a.example:8080/x@y"])
+def test_code_and_plain_markup_stay(text):
+    assert secrets.redact(text) == text
+
+
+@pytest.mark.parametrize("part", ['a="b"+', "<a>b", "://a:bcde", 'a="""', "x string<", "x: a[", "a: b<c<d<", 'a="', "a: x|"])
 def test_secret_scan_of_a_very_long_line_takes_seconds(part):
     started = time.monotonic()
     secrets.find_secrets(part * (10**6 // len(part)))
