@@ -1,8 +1,8 @@
 """Hadoop file formats at the edge of the DataFrame world: SequenceFiles and wide-column rows.
 
 There is no DataFrame reader for SequenceFiles, so key/value records go through the RDD API
-here and nowhere else.  Wide-column rows (binary row key plus a list of cells) are decoded
-with built-in expressions; ``read_hbase`` reads a live table through its Hadoop input format.
+here and nowhere else.  Wide-column rows (binary row key plus a list of cells) are scanned through
+a Hadoop input format, that of files or of a live store, and decoded with built-in expressions.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from loomstat.functions.text import utf8_text
 
 TEXT = "org.apache.hadoop.io.Text"
 INT = "org.apache.hadoop.io.IntWritable"
+BYTES = "org.apache.hadoop.io.BytesWritable"
 
 
 def save_key_values(df: DataFrame, key: str, value: str, out: str) -> int:
@@ -39,16 +40,37 @@ def decode_cells(rows: DataFrame, rowkey: str = "rowkey", cells: str = "cells")
                     F.col("c.version").alias("version")))
 
 
-def read_hbase(spark: SparkSession, table: str, conf: dict | None = None,
-               key_converter: str | None = None, value_converter: str | None = None) -> DataFrame:
-    """Scan an HBase table through ``TableInputFormat``; needs the HBase client and converters
-    on the classpath.  Converters must turn each result into (rowkey bytes, list of cells)."""
-    hconf = {"hbase.mapreduce.inputtable": table, **(conf or {})}
-    rdd = spark.sparkContext.newAPIHadoopRDD(
-        "org.apache.hadoop.hbase.mapreduce.TableInputFormat",
-        "org.apache.hadoop.hbase.io.ImmutableBytesWritable",
-        "org.apache.hadoop.hbase.client.Result",
-        keyConverter=key_converter, valueConverter=value_converter, conf=hconf)
-    return spark.createDataFrame(
-        rdd.map(lambda kv: kv[1]),
-        "rowkey binary, cells array<struct<family:binary,qualifier:binary,value:binary,version:bigint>>")
+CELLS = "array<struct<family:binary,qualifier:binary,value:binary,version:bigint>>"
+
+
+def save_cells(rows: DataFrame, path: str, rowkey: str = "rowkey", cells: str = "cells") -> None:
+    """Write wide-column rows as a SequenceFile: the row key's bytes, and the cells as JSON with bytes in base 64."""
+    pairs = rows.select(rowkey, F.coalesce(F.to_json(cells), F.lit("[]"))).rdd.map(tuple)
+    pairs.saveAsNewAPIHadoopFile(path, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat", BYTES, TEXT)
+
+
+def scan_rows(spark: SparkSession, input_format: str, key_class: str, value_class: str, conf: dict[str, str],
+              key_converter: str | None = None, value_converter: str | None = None) -> DataFrame:
+    """Wide-column rows (rowkey, cells) through any Hadoop input format, which also cuts the scan into tasks.
+
+    Its converters, or Spark's own for common types, must turn a key into bytes and a value into the JSON text that
+    ``save_cells`` writes.
+    """
+    rows = spark.sparkContext.newAPIHadoopRDD(input_format, key_class, value_class, keyConverter=key_converter,
+                                              valueConverter=value_converter, conf=conf)
+    return spark.createDataFrame(rows, "rowkey binary, cells string").select(
+        "rowkey", F.from_json("cells", CELLS).alias("cells"))
+
+
+def scan_cell_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every cell of the rows that ``save_cells`` wrote, as text."""
+    return decode_cells(scan_rows(spark, "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat", BYTES, TEXT,
+                                  {"mapreduce.input.fileinputformat.inputdir": path}))
+
+
+def read_hbase(spark: SparkSession, table: str, value_converter: str, key_converter: str | None = None,
+               conf: dict[str, str] | None = None) -> DataFrame:
+    """Scan an HBase table through its input format; needs the HBase client and the converters on the classpath."""
+    return scan_rows(spark, "org.apache.hadoop.hbase.mapreduce.TableInputFormat",
+                     "org.apache.hadoop.hbase.io.ImmutableBytesWritable", "org.apache.hadoop.hbase.client.Result",
+                     {"hbase.mapreduce.inputtable": table, **(conf or {})}, key_converter, value_converter)

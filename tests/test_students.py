@@ -1,8 +1,9 @@
-"""Students merged from two stores; all people here are made up for the test."""
+"""Students merged from two stores, and the scan of one of them; all people here are made up for the test."""
 
 import datetime
 
 from loomstat.plans.student_master import merge_students, row_ids
+from loomstat.sources.hadoop import save_cells, scan_cell_files
 from tests.tables import UTC
 
 CELLS = "rowkey binary, cells array<struct<family:binary,qualifier:binary,value:binary,version:bigint>>"
@@ -33,3 +34,16 @@ def test_latest_value_of_each_field_wins(spark):
     assert merged.columns == ["id", "name", "age"]
     assert {tuple(r) for r in merged.collect()} == {
         (1, "Una", 20), (2, "Pim", 30), (3, "é", 40), (4, "Quy", -4), (5, "old", 3), (6, None, None)}
+
+
+def test_cells_through_an_input_format(spark, sf0001, scratch):
+    rows = spark.read.parquet(f"{sf0001}/student_cells.parquet")
+    save_cells(rows, f"{scratch}/cells")
+
+    def text(value):
+        return None if value is None else bytes(value).decode("utf-8", "replace")
+
+    want = [(text(r.rowkey), *(map(text, (c.family, c.qualifier, c.value)) if c else [None] * 3), c.version if c else None)
+            for r in rows.collect() for c in r.cells]
+    got = [tuple(r) for r in scan_cell_files(spark, f"{scratch}/cells").collect()]
+    assert sorted(map(str, got)) == sorted(map(str, want)) and len(got) > 50
