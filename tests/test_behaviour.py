@@ -1,9 +1,13 @@
 """Session, order and billing reports against plain loops over the sample log."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from loomstat.operators.funnels import steps_reached
+from loomstat.operators.latest import latest_so_far
 from loomstat.plans import behaviour
 from loomstat.plans.actions import load_actions
 from loomstat.plans.ads import kept_clicks
@@ -94,3 +98,31 @@ def test_billable_clicks(spark, sf001):
         for i, n in enumerate((len(clicks), billed, 1)):
             want[ad][i] += n
     assert rows(behaviour.ad_billable_clicks(spark, sf001), "ad_id") == {(a,): tuple(n) for a, n in want.items()}
+
+
+def test_long_sessions_are_put_together_from_pieces(spark):
+    """Every session is far longer than a partition; steps are drawn at random."""
+    draw = random.Random(3)
+    events = [(session, place, draw.choice([1, 1, 2, 3, 4, 5])) for session in "abc" for place in range(60)
+              for _ in range(draw.choice([1, 2]))] + [("d", 0, 2), ("e", 5, 1), ("e", 5, 2)]
+    want = {}
+    for session in "abcde":
+        at, places = 0, defaultdict(set)
+        for s, place, step in events:
+            if s == session:
+                places[place].add(step)
+        for place in sorted(places):
+            at += at + 1 in places[place]
+        want[session] = at
+    df = spark.createDataFrame(events, "session string, place int, step int")
+    for partitions in (1, 7, 40):
+        reached = steps_reached(df, ["session"], ["place"], "step", 5, partitions)
+        assert {r.session: r.reached for r in reached.collect()} == want
+
+
+def test_latest_value_is_carried_over_pieces(spark):
+    rows = [("a", 1, None), ("a", 3, 5), ("a", 3, None), ("a", 12, None), ("a", 35, None), ("a", 36, 7), ("a", 50, None), ("b", 50, None)]
+    df = spark.createDataFrame(rows, "key string, at int, value int")
+    found = latest_so_far(df, "key", "at", "value", F.floor(F.col("at") / 10))
+    assert sorted((r.key, r.at, r.value or 0) for r in found.collect()) == [
+        ("a", 1, 0), ("a", 3, 5), ("a", 3, 5), ("a", 12, 5), ("a", 35, 5), ("a", 36, 7), ("a", 50, 7), ("b", 50, 0)]
