@@ -98,8 +98,33 @@ def smallest(hashes: Column, function: int) -> Column:
 
 
 def bands(hashes: Column) -> Column:
-    return F.array(*(F.xxhash64(F.lit(band), *(smallest(hashes, band * ROWS + row)["value"] for row in range(ROWS)))
-                     for band in range(BANDS)))
+    def value(function: int) -> Column:
+        return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(function))))
+
+    return F.array(*(F.xxhash64(F.lit(band), *(value(band * ROWS + row) for row in range(ROWS))) for band in range(BANDS)))
+
+
+def window_step(length: Column) -> Column:
+    return F.greatest(F.lit(1), F.floor(length / 8)).cast("int")
+
+
+def windows_to_compare(lengths: Column, anchors: list[int]) -> Column:
+    """Each window of ``hashes`` that holds an anchor, once, as length * 2^32 + start (from 0).
+
+    Windows begin at every eighth of their length.  ``lengths`` maps an anchor to the lengths of its notices.
+    """
+    def of_length(place: Column, length: Column) -> Column:
+        step = window_step(length)
+        first = F.floor(F.greatest(F.lit(0), place + 1 - length) / step).cast("int")
+        return F.transform(F.sequence(first, F.floor(place / step).cast("int")),
+                           lambda k: length.cast("long") * F.lit(1 << 32) + k * step)
+
+    def around(place: Column) -> Column:
+        fitting = F.filter(F.element_at(lengths, F.get("hashes", place)), lambda n: F.size("hashes") / n >= LEAST_CONTAINED)
+        return F.flatten(F.transform(fitting, lambda length: of_length(place, length)))
+
+    places = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), lambda i: F.get("hashes", i).isin(anchors))
+    return F.array_distinct(F.flatten(F.transform(places, around)))
 
 
 def scan_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -134,25 +159,16 @@ def scan_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     lengths = F.create_map(*(x for h in sorted({r.anchor for r in anchors}) for x in (
         F.lit(h), F.array(*(F.lit(r.length) for r in anchors if r.anchor == h)))))
 
-    texts = df.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("w")).where(F.size("w") >= WORDS)
-    places = texts.select("id", "w", F.explode(F.sequence(F.lit(1), F.size("w") - (WORDS - 1))).alias("i"))
-    hits = places.withColumn("h", F.xxhash64(*(F.col("w")[F.col("i") + k] for k in range(-1, WORDS - 1)))).where(
-        F.col("h").isin([r.anchor for r in anchors]))
-
-    # Windows begin at every eighth of their length; all of those around an anchor are looked at.
-    last = F.size("w") - (WORDS - 1)
-    step = F.greatest(F.lit(1), F.floor(F.col("length") / 8)).cast("int")
-    windows = hits.select("id", "w", "i", F.explode(F.element_at(lengths, F.col("h"))).alias("length")).where(
-        (F.size("w") - (WORDS - 1)) / F.col("length") >= LEAST_CONTAINED).select("*", step.alias("step")).select("*", F.explode(F.sequence(
-            F.floor(F.greatest(F.lit(0), F.col("i") - F.col("length")) / F.col("step")).cast("int"),
-            F.floor((F.col("i") - 1) / F.col("step")).cast("int"))).alias("k"))
-    start = F.col("k") * F.col("step") + 1
+    # A text of fewer than five words has one shorter shingle, which no notice holds.
+    texts = df.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("w")).select(
+        "id", shingles("w", F.lit(1), F.greatest(F.lit(1), F.size("w") - (WORDS - 1))).alias("hashes"))
+    windows = texts.select("id", "hashes", F.explode(windows_to_compare(lengths, [r.anchor for r in anchors])).alias("at")).select(
+        "id", "hashes", F.shiftright("at", 32).cast("int").alias("length"), F.col("at").bitwiseAND((1 << 32) - 1).cast("int").alias("start"))
+    step = window_step(F.col("length"))
+    before = F.least("start", step)  # the text around a window reaches one step further on both sides
     windows = windows.select(
-        "id", "length", (start - 1).alias("start"),
-        shingles("w", start, F.least(last, start + F.col("length") - 1)).alias("window"),
-        shingles("w", F.greatest(F.lit(1), start - F.col("step")),
-                 F.least(last, start + F.col("length") + F.col("step") - 1)).alias("around"))
-    windows = windows.dropDuplicates(["id", "length", "start"])
+        "id", "length", "start", F.slice("hashes", F.col("start") + 1, F.col("length")).alias("window"),
+        F.slice("hashes", F.col("start") + 1 - before, before + F.col("length") + step).alias("around"))
     signed = windows.select("id", "start", "around", "length", F.explode(bands(F.col("window"))).alias("band"))
     templates = known.select("license", "notice", "marks", "length", F.explode(bands(F.col("notice"))).alias("band"))
     share = F.size(F.array_intersect("notice", "around")) / F.size("notice")
