@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from loomstat.session import run_dir
 
 SHARD_VECTORS = 8192
-QUERY_BLOCK = 2048
+QUERY_BLOCK = 32768  # queries that share one copy of a shard's graph
+SEARCHED_AT_ONCE = 2048
 DEGREE, BUILD_BEAM, SEARCH_BEAM = 32, 48, 128
 RELAXED = 1.2  # a candidate may be this much closer to a kept neighbour before it is dropped
 BATCH = 512
@@ -158,24 +159,30 @@ def nearest_neighbours(df: DataFrame, queries: DataFrame, k: int = 10, id_col: s
     left = spark.read.parquet(graph_path).withColumn("block", every(blocks))
     right = asked.select("id", "vector", block, every(shards).alias("shard"))
 
-    def search(graph_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
+    def answers_of(graph: Graph, ids: list[list[int]], query_rows: pa.Table) -> pa.Table:
         found: list[tuple[int, int, float]] = []
-        if len(graph_rows) and len(query_rows):
-            graph_rows = graph_rows.sort_by("node")
-            graph = Graph(matrix(graph_rows["vector"]), matrix(graph_rows["edges"]).astype(np.int32))
-            ids, points = graph_rows["ids"].to_pylist(), matrix(query_rows["vector"])
-            met, _ = graph.search(points, max(SEARCH_BEAM, 2 * k))
-            for query, point, row in zip(query_rows["id"].to_pylist(), points.astype(np.float64), met):
-                row = row[row >= 0]
-                exact = np.sqrt(((graph.vectors[row].astype(np.float64) - point) ** 2).sum(1))
-                best = np.argsort(exact, kind="stable")[:k + 1]
-                last = exact[best[-1]]
-                near = sorted((float(exact[i]), other) for i in np.flatnonzero(exact <= last)
-                              for other in ids[row[i]] if other != query)
-                found += [(query, other, score) for score, other in near[:k]]
-        columns = list(zip(*found)) or [[], [], []]
-        return pa.table({"query_id": pa.array(columns[0], pa.int64()), "id": pa.array(columns[1], pa.int64()),
-                         "score": pa.array(columns[2], pa.float64())})
+        points = matrix(query_rows["vector"])
+        met, _ = graph.search(points, max(SEARCH_BEAM, 2 * k))
+        for query, point, row in zip(query_rows["id"].to_pylist(), points.astype(np.float64), met):
+            row = row[row >= 0]
+            exact = np.sqrt(((graph.vectors[row].astype(np.float64) - point) ** 2).sum(1))
+            best = np.argsort(exact, kind="stable")[:k + 1]
+            last = exact[best[-1]]
+            near = sorted((float(exact[i]), other) for i in np.flatnonzero(exact <= last)
+                          for other in ids[row[i]] if other != query)
+            found += [(query, other, score) for score, other in near[:k]]
+        return pa.table(list(zip(*found)) or [[], [], []], schema=found_schema)
+
+    found_schema = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
+
+    def search(graph_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
+        if not len(graph_rows) or not len(query_rows):
+            return found_schema.empty_table()
+        graph_rows = graph_rows.sort_by("node")
+        graph = Graph(matrix(graph_rows["vector"]), matrix(graph_rows["edges"]).astype(np.int32))
+        ids = graph_rows["ids"].to_pylist()
+        return pa.concat_tables(answers_of(graph, ids, query_rows.slice(start, SEARCHED_AT_ONCE))
+                                for start in range(0, len(query_rows), SEARCHED_AT_ONCE))
 
     answers = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(
         search, "query_id long, id long, score double")
