@@ -8,26 +8,36 @@ at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.llm.storage import stored
 from loomstat.session import run_dir
 
-BUCKET_BYTES = 8 << 20
+LEAST_BUCKET, MOST_BUCKET = 8 << 20, 512 << 20
+
+
+def bucket_size(spark: SparkSession) -> int:
+    """Bytes of text that one task can shuffle in memory, about a tenth of its share of the executor's."""
+    conf, local = spark.sparkContext.getConf(), spark.sparkContext.master.startswith("local")
+    memory = conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g")
+    cores = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "8"))
+    share = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(memory) // cores
+    return min(MOST_BUCKET, max(LEAST_BUCKET, share // 10))
 
 
 def write_shards(df: DataFrame, path: str, shards: int = 16, seed: int = 0, id_col: str = "doc_id",
-                 text_col: str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+                 text_col: str = "text", bucket_bytes: int | None = None) -> DataFrame:
     """Write all rows in random order as ``shards`` Parquet folders under ``path`` and return them.
 
     Adds ``shard`` (from 0) and ``slot`` (the row's place in the shard, from 0), in place of columns of
-    those names.  The order follows from the seed and the ids alone.  Rows that repeat an id or have
+    those names.  The order follows from the seed, the ids and the number of buckets alone; set ``bucket_bytes``
+    to get the same order from executors of another size.  Rows that repeat an id or have
     none share a bucket, so ids should be nearly unique.  Texts may be null; an empty table gives
     empty shards.  ``path`` must not exist.
     """
     total = df.agg(F.count("*").alias("rows"), F.sum(F.octet_length(text_col)).alias("bytes")).first()
-    buckets = max(1, -(-(total["bytes"] or 0) // bucket_bytes))
+    buckets = max(1, -(-(total["bytes"] or 0) // (bucket_bytes or bucket_size(df.sparkSession))))
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(buckets)).cast("int")
     so_far = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = stored(df.groupBy(bucket.alias("bucket")).count().select(
