@@ -8,6 +8,8 @@ at most.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ LEAST_BUCKET, MOST_BUCKET = 8 << 20, 512 << 20
 
 def bucket_size(spark: SparkSession) -> int:
     """Bytes of text that one task can shuffle in memory, about a tenth of its share of the executor's."""
-    conf, local = spark.sparkContext.getConf(), spark.sparkContext.master.startswith("local")
+    conf, local = spark.sparkContext.getConf(), re.match(r"local(\[|$)", spark.sparkContext.master)
     memory = conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g")
     cores = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "8"))
     share = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(memory) // cores
