session_conversion_funnel: shuffle visits once, by session and half-hour

Symptom: The funnel wrote 280 MB and read 380 MB of shuffle data for a 40 MB log.
Evidence: Visits were first repeated for each step of their page, then shuffled into ranges, which took a second pass to find the bounds, and then shuffled again to be grouped. Lines on no flow's page went through the removal of repeats.
Fix: Visits to other pages are dropped first, by a semi join. The rest are shuffled once, by session and half-hour, before the steps repeat them; grouping needs no further shuffle. steps_reached takes such a column in place of a number of range partitions.
Effect: at 1 GB of input CPU 846 -> 633 s, shuffle 3.27 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 4095 -> 2674 s, shuffle 19.73 -> 11.89 GB, spill 0.00 -> 0.30 GB, read 3.83 -> 3.83 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 870 -> 596 s, shuffle 3.27 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -1,9 +1,9 @@
 """How far groups of ordered events get through a list of steps.
 
-A window or a list per group would put a crawler's whole session into one task.  Here events are
-range-partitioned by group and order, so such a group spreads over many tasks.  Each of its pieces is
-reduced to a few numbers: the step a group is at after the piece, for each step it may be at before.
-Put together in order, they give the group's last step.
+A window or a list per group would put a crawler's whole session into one task.  Here groups are cut into
+successive pieces, by range partitions or by a column such as the hour, so such a group spreads over many
+tasks.  Each of its pieces is reduced to a few numbers: the step a group is at after the piece, for each step
+it may be at before.  Put together in order, they give the group's last step.
 """
 
 from __future__ import annotations
@@ -15,19 +15,26 @@ from pyspark.sql import functions as F
 
 
 def steps_reached(events: DataFrame, group: Sequence[str], order: Sequence[str], step: str, steps: int,
-                  num_partitions: int) -> DataFrame:
+                  pieces: int | str) -> DataFrame:
     """The last step that each group reaches, as ``reached`` (0: not even the first).
 
     An event is of step 1 to ``steps`` and counts if its group has just reached the step before; other events may lie
     between.  Of events that are equal in ``order``, one counts at most.
+
+    ``pieces`` is a number of range partitions, or a column that never falls along ``order``, is the same for equal
+    places, and cuts a group into stretches that each fit one list.  A column saves the shuffle into ranges and the
+    pass over the events that finds their bounds.
     """
     def after(visits: Column | str, before: Column) -> Column:
         return F.aggregate(visits, before, lambda at, v: F.when(v["back"] == -at - 1, at + 1).otherwise(at))
 
-    pieces = events.repartitionByRange(num_partitions, *group, *order).withColumn("piece", F.spark_partition_id())
+    if isinstance(pieces, int):
+        cut = events.repartitionByRange(pieces, *group, *order).withColumn("piece", F.spark_partition_id())
+    else:
+        cut = events.withColumnRenamed(pieces, "piece")
     # Later steps of one place come first, so that none follows from another.
     visits = F.array_sort(F.collect_list(F.struct(*order, (-F.col(step)).cast("int").alias("back"))))
-    states = pieces.groupBy(*group, "piece").agg(visits.alias("visits")).select(
+    states = cut.groupBy(*group, "piece").agg(visits.alias("visits")).select(
         *group, F.struct("piece", F.transform(F.sequence(F.lit(0), F.lit(steps)), lambda s: after("visits", s)).alias("after")).alias("state"))
     return states.groupBy(*group).agg(F.array_sort(F.collect_list("state")).alias("states")).select(
         *group, F.aggregate("states", F.lit(0), lambda at, state: F.get(state["after"], at)).alias("reached"))

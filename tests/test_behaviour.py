@@ -11,6 +11,8 @@ from loomstat.operators.latest import latest_so_far
 from loomstat.plans import behaviour
 from loomstat.plans.actions import load_actions
 from loomstat.plans.ads import kept_clicks
+from tests.tables import PAGE_FLOWS, action_log, write_table
+from tests.test_plans import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -118,6 +120,28 @@ def test_long_sessions_are_put_together_from_pieces(spark):
     for partitions in (1, 7, 40):
         reached = steps_reached(df, ["session"], ["place"], "step", 5, partitions)
         assert {r.session: r.reached for r in reached.collect()} == want
+    for width in (1, 7, 100):
+        cut = df.withColumn("stretch", F.floor(F.col("place") / width))
+        reached = steps_reached(cut, ["session"], ["place"], "step", 5, "stretch")
+        assert {r.session: r.reached for r in reached.collect()} == want
+
+
+def test_session_funnel_moves_each_visit_once(spark, tmp_path):
+    """Sessions cross half-hours and a day; a page is on two flows and twice on one.  All lines are made up for the test."""
+    visits = [("s1", 1, "23:59:59"), ("s1", 2, "23:59:59"), ("s1", 9, "23:00:00"), ("s2", 2, "10:59:59"), ("s2", 1, "11:00:00"),
+              ("s2", 2, "12:30:00"), ("s3", 2, "08:00:00"), ("s3", 2, "08:00:00"), ("s4", 9, "08:00:00")]
+    lines = [f"2024-01-01_1_{s}_{page}_2024-01-01 {at}_null_-1_-1_null_null_null_null_3" for s, page, at in visits]
+    lines.append("2024-01-02_1_s1_2_2024-01-02 00:00:00_null_-1_-1_null_null_null_null_3")
+    path = str(tmp_path / "tables")
+    action_log(path, [*lines, "", "no visit"])
+    write_table(path, "page_flows", {"flow_id": [1, 2, 3], "flow_name": ["twice", "pair", "unseen"],
+                                     "path": ["1,2, 2", "2,1", "7"]}, PAGE_FLOWS)
+    funnel = behaviour.session_conversion_funnel(spark, path)
+    assert rows(funnel, "flow_id", "step_no") == {
+        (1, 1): ("1", 2, 0.5), (1, 2): ("2", 2, 0.5), (1, 3): ("2", 1, 0.25),
+        (2, 1): ("2", 3, 0.75), (2, 2): ("1", 1, 0.25), (3, 1): ("7", 0, 0.0)}
+    plan = plan_text(funnel)
+    assert "rangepartitioning" not in plan and plan.count("Exchange hashpartitioning(session_id") == 2
 
 
 def test_latest_value_is_carried_over_pieces(spark):
