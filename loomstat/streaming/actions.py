stream_action_log_ingest: find a batch's new lines in one pass

Symptom: The streamed ingest read 15.3 million rows and shuffled 418 MB for a log of 1.7 million lines.
Evidence: Each batch was joined with the earlier lines up to three times, once to ask whether anything was left, once to store the first lines and once to look for later ones. Lines were written twice. Every batch also read all earlier ones, because Parquet files here have no bounds for times.
Fix: One grouping of a batch's lines with those of the last three days finds the lines to keep and counts the texts that need another round; the result is written once. Stored lines also carry their arrival as a whole number, so files that are too old are skipped.
Effect: at 1 GB of input CPU 1084 -> 781 s, shuffle 4.70 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 29.09 -> 15.60 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 432 -> 185 MB; at 6 GB of input CPU 4694 -> 2996 s, shuffle 32.72 -> 11.64 GB, spill 1.11 -> 0.00 GB, read 185.58 -> 98.51 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 688 -> 336 MB; with hot keys, at 1 GB of input CPU 1183 -> 709 s, shuffle 4.70 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 29.09 -> 15.60 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 432 -> 185 MB.

@@ -3,16 +3,15 @@
 Lines arrive in order of ``ingested_at``.  Validation and typing are those of the batch ingest.  A repeat of an
 accepted line is dropped when it arrives at most three days after the copy that was kept, and kept as a new row
 otherwise.  What was kept is a stored table, one folder for each micro-batch; a batch is joined with those of the last
-three days.  Everything is written with overwrite into the batch's own folder, so a batch that runs again after a
-failure replaces its earlier attempt.
+three days.  A batch begins by overwriting its own folder, so one that runs again after a failure replaces its earlier
+attempt.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -39,30 +38,49 @@ def later_than(waiting: DataFrame, kept: DataFrame) -> DataFrame:
         F.col("kept_at").isNull() | (arrived() - F.col("kept_at") > REPEAT_WINDOW_US)).select(*_LINE_COLUMNS)
 
 
+def earliest(waiting: DataFrame, kept: DataFrame, seen: Observation) -> DataFrame:
+    """Of equal lines the first, if none in ``kept`` came in the three days before it.
+
+    ``seen`` counts as ``unsettled`` the texts with lines more than three days after all that are kept by then.
+    """
+    first = F.struct("ingested_at", "record_id", "line").alias("first")
+    arrivals = waiting.select("text", first, arrived().alias("last_at")).unionByName(
+        kept.select("text", arrived().alias("kept_at")), allowMissingColumns=True)
+    texts = arrivals.groupBy("text").agg(*[f(c).alias(c) for f, c in ((F.min, "first"), (F.max, "last_at"), (F.max, "kept_at"))])
+    first_at = F.unix_micros("first.ingested_at")
+    texts = texts.where("first is not null").withColumn(
+        "new", F.col("kept_at").isNull() | (first_at - F.col("kept_at") > REPEAT_WINDOW_US))
+    since_kept = F.col("last_at") - F.when(F.col("new"), first_at).otherwise(F.col("kept_at"))
+    return texts.observe(seen, F.count_if(since_kept > REPEAT_WINDOW_US).alias("unsettled")).where("new").select(
+        "first.record_id", "first.line", "text", F.lit(None).cast("string").alias("reason"), "first.ingested_at")
+
+
 def first_arrivals(lines: DataFrame, batch_id: int, store: str) -> DataFrame:
     """A batch's rejected lines, and its accepted ones without repeats; stored in the batch's folder under ``store``.
 
     Of equal lines the earliest is kept, which rules out all within three days of it; what is left takes another
     round.  So rounds are as many as the batch has stretches of three days, at most, and usually one.
     """
-    spark = lines.sparkSession
+    spark, folder = lines.sparkSession, batch_folder(store, batch_id)
+    none = spark.createDataFrame([], _LINE_SCHEMA)
+
+    def add(found: DataFrame, mode: str) -> None:
+        # Files have bounds for whole numbers, not for times: later batches skip files that are too old.
+        found.withColumn("arrived_us", arrived()).write.mode(mode).parquet(folder)
+
     tagged = tag_action_lines(lines, keep=("ingested_at",)).select(*_LINE_COLUMNS).persist()
-    waiting, parts = tagged.where("reason is null"), [tagged.where("reason is not null")]
+    accepted, kept, seen = tagged.where("reason is null"), none, Observation()
     oldest = tagged.agg(F.min(arrived())).first()[0]
     if oldest is not None and any(earlier < batch_id for earlier in written_batches(spark, store)):
-        before = spark.read.schema(_LINE_SCHEMA + ", batch_id int").parquet(store).where(F.col("batch_id") < batch_id)
-        since = F.timestamp_micros(F.lit(oldest - REPEAT_WINDOW_US))
-        waiting = later_than(waiting, before.where((F.col("ingested_at") >= since) & F.col("reason").isNull()))
-    while not waiting.isEmpty():
-        path = f"{store}-rounds/{batch_id}-{len(parts)}"
-        first = waiting.groupBy("text").agg(F.min(F.struct("ingested_at", "record_id", "line")).alias("first"))
-        (first.select("first.record_id", "first.line", "text", F.lit(None).cast("string").alias("reason"), "first.ingested_at")
-         .write.mode("overwrite").parquet(path))
-        parts.append(spark.read.schema(_LINE_SCHEMA).parquet(path))
-        waiting = later_than(waiting, parts[-1])
-    reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(batch_folder(store, batch_id))
+        before = spark.read.schema(_LINE_SCHEMA + ", arrived_us bigint, batch_id int").parquet(store)
+        kept = before.where((F.col("batch_id") < batch_id) & (F.col("arrived_us") >= oldest - REPEAT_WINDOW_US)
+                            & F.col("reason").isNull()).select(*_LINE_COLUMNS)
+    add(tagged.where("reason is not null").unionByName(earliest(accepted, kept, seen)), "overwrite")
+    while seen.get.get("unsettled"):
+        seen, stored = Observation(), spark.read.schema(_LINE_SCHEMA).parquet(folder).where("reason is null")
+        add(earliest(later_than(accepted, kept.unionByName(stored)), none, seen), "append")
     tagged.unpersist()
-    return spark.read.schema(_LINE_SCHEMA).parquet(batch_folder(store, batch_id))
+    return spark.read.schema(_LINE_SCHEMA).parquet(folder)
 
 
 def _typed_or_rejected(batch: DataFrame) -> DataFrame:

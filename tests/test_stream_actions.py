@@ -3,6 +3,8 @@
 import datetime
 import random
 
+import pyarrow.parquet as pq
+
 from loomstat.plans.actions import ingest_action_log, load_actions
 from loomstat.streaming.actions import REPEAT_WINDOW_US, first_arrivals, stream_action_log_ingest, stream_unpaid_orders
 from tests.tables import UTC
@@ -33,6 +35,27 @@ def test_repeats_over_batches_and_a_batch_that_runs_again(spark, tmp_path):
     assert found[2] == found[3] and found[0] | found[1] | found[2] == kept
 
 
+def test_each_line_of_a_batch_is_stored_once(spark, tmp_path):
+    """Repeats within three days of an earlier batch, others after them, and rejected lines that come twice."""
+    day, store = datetime.timedelta(days=1), str(tmp_path / "lines")
+    a, b, start = LINE.format(1), LINE.format(2), datetime.datetime(2026, 7, 1, tzinfo=UTC)
+    batches = [[(1, a, 0), (2, b, 1), (3, "no visit", 1), (3, "no visit", 1)], [],
+               [(4, a, 2), (5, a + "\r", 4), (6, a, 4), (7, a, 7), (8, a, 9), (9, b, 4), (10, None, 4)], [(11, "no visit", 10)]]
+    found = [sorted(r.record_id for r in first_arrivals(
+        spark.createDataFrame([(i, line, start + at * day) for i, line, at in rows], "record_id long, line string, ingested_at timestamp"),
+        number, store).collect()) for number, rows in enumerate(batches)]
+    assert found == [[1, 2, 3, 3], [], [5, 8, 10], [11]]
+    assert [path.name for path in tmp_path.iterdir()] == ["lines"]
+
+
+def test_lines_of_old_batches_are_skipped_by_their_files_bounds(spark, tmp_path):
+    store = str(tmp_path / "lines")
+    first_arrivals(spark.createDataFrame([(1, LINE.format(1), datetime.datetime(2026, 7, 1, tzinfo=UTC))],
+                                         "record_id long, line string, ingested_at timestamp"), 0, store)
+    files = [f for f in map(pq.read_metadata, (tmp_path / "lines").rglob("*.parquet")) if f.num_rows]
+    assert [f.row_group(0).column(f.schema.names.index("arrived_us")).statistics.max for f in files] == [1_782_864_000_000_000]
+
+
 def test_unpaid_orders(spark, sf0001):
     ordered, paid = {}, {}
     for r in load_actions(spark, sf0001).collect():
