@@ -2,11 +2,14 @@
 
 import datetime
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from loomstat.plans.actions import ingest_action_log, load_actions
-from loomstat.streaming.actions import REPEAT_WINDOW_US, first_arrivals, stream_action_log_ingest, stream_unpaid_orders
+from loomstat.plans.actions import category_top10, ingest_action_log, load_actions
+from loomstat.session import local_path
+from loomstat.streaming.actions import (REPEAT_WINDOW_US, first_arrivals, stream_action_log_ingest, stream_category_top10,
+                                        stream_unpaid_orders)
 from tests.tables import UTC
 
 # A made-up visit; lines differ by page only.
@@ -56,6 +59,13 @@ def test_lines_of_old_batches_are_skipped_by_their_files_bounds(spark, tmp_path)
     assert [f.row_group(0).column(f.schema.names.index("arrived_us")).statistics.max for f in files] == [1_782_864_000_000_000]
 
 
+def test_live_ranking_stores_lines_and_totals_only(spark, sf0001):
+    top = stream_category_top10(spark, sf0001)
+    assert sorted(map(tuple, top.collect())) == sorted(map(tuple, category_top10(spark, sf0001).collect()))
+    run = Path(local_path(top.inputFiles()[0])).parents[2]
+    assert sorted(path.name for path in run.iterdir()) == ["checkpoint", "lines", "top10", "totals"]
+
+
 def test_unpaid_orders(spark, sf0001):
     ordered, paid = {}, {}
     for r in load_actions(spark, sf0001).collect():
